@@ -48,28 +48,37 @@ def _typed(spec: EntitySpec) -> list:
     return cols
 
 
-def load_overwrite(landing: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One row per id: the newest snapshot by ``spec.order``, ties broken on the row hash."""
-    typed = prepare(landing, spec).select(*_typed(spec), F.col(spec.order).alias("_order"), "_row_id")
+def load_overwrite(landing: DataFrame, spec: EntitySpec, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per id: the newest snapshot by ``spec.order``, ties broken on the row hash.
+
+    ``carry`` names further landing columns kept from the chosen snapshot
+    (NULL when the landing table lacks them), after ``_row_id``.
+    """
+    df = ensure_columns(prepare(landing, spec), {c: "string" for c in carry})
+    typed = df.select(*_typed(spec), F.col(spec.order).alias("_order"), "_row_id", *carry)
     newest = latest_per_key(typed, [spec.key], [F.col("_order").desc(), F.col("_row_id").desc()])
-    return newest.select(*spec.output_names(), "_row_id")
+    return newest.select(*spec.output_names(), "_row_id", *carry)
 
 
-def versioned_rows(landing: DataFrame, spec: EntitySpec) -> DataFrame:
+def versioned_rows(landing: DataFrame, spec: EntitySpec, runs: DataFrame | None = None) -> DataFrame:
     """Snapshot rows with their run, the key, the stamp, ``_row_id`` and the typed values.
 
     The values travel as one struct column ``_values`` so that the windows
     over each key handle a handful of columns rather than dozens.
     """
-    rows = assign_batches(prepare(landing, spec), name=RUN)
+    rows = assign_batches(prepare(landing, spec), runs=runs, name=RUN)
     return rows.select(
         F.col(spec.key).alias("_key"), "_time_extracted", RUN, "_row_id", F.struct(*_typed(spec)).alias("_values")
     )
 
 
-def load_versioned(landing: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Versions opened whenever the tracked values change between runs."""
-    versions = scd2_versions(versioned_rows(landing, spec), "_key", RUN, "_time_extracted", "_row_id")
+def load_versioned(landing: DataFrame, spec: EntitySpec, runs: DataFrame | None = None) -> DataFrame:
+    """Versions opened whenever the tracked values change between runs.
+
+    ``runs`` maps stamp buckets to runs when the runs come from a larger
+    table than ``landing`` (such as every snapshot landed so far).
+    """
+    versions = scd2_versions(versioned_rows(landing, spec, runs), "_key", RUN, "_time_extracted", "_row_id")
     return versions.select(*[F.col("_values")[c].alias(c) for c in spec.output_names()], *VERSION_COLUMNS)
 
 
