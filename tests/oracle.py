@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -21,13 +20,23 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A double compared with a relative tolerance, since sums depend on addition order."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return Approx(v)
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -52,11 +61,27 @@ def duck_rows(con, sql, columns):
     return [tuple(_norm(row[i]) for i in idx) for row in rel.fetchall()]
 
 
+def _key(row):
+    return tuple("~" if isinstance(v, float) else repr(v) for v in row)
+
+
 def compare(df, con, sql, skip=CLOCK_COLUMNS):
-    """Return (missing, extra) row multisets; both empty when the results agree."""
+    """Return (missing, extra) rows; both empty when the results agree as multisets.
+
+    Rows are matched exactly on their non-double values and with a relative
+    tolerance on doubles.
+    """
     columns = [c for c in df.columns if c not in skip]
     duck_names = con.sql(sql).columns
     assert [c for c in duck_names if c not in skip] == columns, (duck_names, df.columns)
-    a = Counter(spark_rows(df, columns))
-    b = Counter(duck_rows(con, sql, columns))
-    return b - a, a - b
+    got = sorted(spark_rows(df, columns), key=_key)
+    want = sorted(duck_rows(con, sql, columns), key=_key)
+    missing, extra = [], list(got)
+    for row in want:
+        for i, cand in enumerate(extra):
+            if cand == row:
+                del extra[i]
+                break
+        else:
+            missing.append(row)
+    return missing, extra
