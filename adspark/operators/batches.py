@@ -55,8 +55,22 @@ def bucket_runs(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_S
     rows would; so they share the run id equal to their number, and later
     runs are shifted by it.
     """
+    return runs_from_summary(bucket_summary(df, ts, gap_seconds), gap_seconds)
+
+
+def combine_summaries(*summaries: DataFrame) -> DataFrame:
+    """Merge bucket summaries of parts of one table (a bucket may span parts)."""
+    union = summaries[0]
+    for s in summaries[1:]:
+        union = union.unionByName(s)
+    return union.groupBy("bucket").agg(
+        F.min("lo_us").alias("lo_us"), F.max("hi_us").alias("hi_us"), F.sum("rows").alias("rows")
+    )
+
+
+def runs_from_summary(summary: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Number the batches of a bucket summary; see :func:`bucket_runs`."""
     width = _width(gap_seconds)
-    summary = bucket_summary(df, ts, gap_seconds)
     order = Window.orderBy(F.col("bucket").asc_nulls_first())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_hi = F.lag("hi_us").over(order)
@@ -79,7 +93,9 @@ def assign_batches(
     runs = bucket_runs(df, ts, gap_seconds) if runs is None else runs
     bucket = _bucket(F.unix_micros(F.col(ts)), _width(gap_seconds))
     keyed = df.withColumn("_bucket", bucket)
-    mapping = runs.select(F.col("bucket").alias("_bucket"), F.col("run_id").alias(name))
+    # At most one row per 121 s of the covered time span (64k rows for 90
+    # days, 2.6M for ten years), whatever the number of landed rows.
+    mapping = F.broadcast(runs.select(F.col("bucket").alias("_bucket"), F.col("run_id").alias(name)))
     return keyed.join(mapping, keyed["_bucket"].eqNullSafe(mapping["_bucket"]), "left").drop("_bucket")
 
 

@@ -1,8 +1,9 @@
 """Keyed merges of entity records: upsert, versioned (SCD2) and close-only.
 
-Every versioned operator works per entity id: one shuffle on the key, then
-ordered windows inside each id's rows. An id's rows are its snapshots,
-bounded by the number of extraction runs, so no group grows with the data.
+Every versioned operator first reduces the snapshots to one per (id, run)
+with a map-side combined aggregate, then runs ordered windows inside each
+id's rows. After the reduction an id has at most one row per extraction
+run, so no window group grows with the data.
 """
 
 from __future__ import annotations
@@ -18,11 +19,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
 
 
 def newest_per_run(rows: DataFrame, key: str, run: str, ts: str, tie: str) -> DataFrame:
-    """Each key's newest row within each run (ties broken on ``tie``)."""
-    w = Window.partitionBy(key).orderBy(F.col(run).asc(), F.col(ts).desc(), F.col(tie).desc())
-    prev_run = F.lag(run).over(w)
-    first_of_run = prev_run.isNull() | (prev_run != F.col(run))
-    return rows.withColumn("_first", first_of_run).where("_first").drop("_first")
+    """Each key's newest row within each run (ties broken on ``tie``).
+
+    An aggregate, not a window: ``max`` of a struct led by (stamp, tie) is
+    combined map-side, so a key with very many snapshots in one run is
+    reduced in every task before the shuffle.
+    """
+    others = [c for c in rows.columns if c not in (key, run)]
+    best = F.max(F.struct(F.col(ts).alias("_ts"), F.col(tie).alias("_tie"), *[F.col(c) for c in others]))
+    newest = rows.groupBy(key, run).agg(best.alias("_best"))
+    return newest.select(key, run, *[F.col("_best")[c].alias(c) for c in others])
 
 
 def scd2_versions(rows: DataFrame, key: str, run: str, ts: str, change: str, tie: str | None = None) -> DataFrame:

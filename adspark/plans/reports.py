@@ -101,13 +101,12 @@ def _key(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def join_hierarchy(
-    stats: DataFrame, ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame, accounts: DataFrame
-) -> DataFrame:
-    """Left joins ad -> ad set -> campaign -> account, ids compared as text.
+def ad_dimension(ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per ad with its ad set, campaign and account, joined by ids compared as text.
 
     Each parent id comes from the joined entity, so a missing link blanks
-    everything above it.
+    everything above it. The chain runs over the entity tables alone, which
+    are far smaller than the facts, so a fact is joined to it only once.
     """
     a = ads.select(
         _key("id").alias("_ad"), F.col("name").alias("ad_name"), _key("ad_set_id").alias("_ad_set"), "creative_id"
@@ -122,10 +121,17 @@ def join_hierarchy(
         *[x for x in ("start_time", "stop_time") if x in campaigns.columns],
     )
     acc = accounts.select(F.col("account_id"), _key("account_id").alias("_acct_key"), F.col("name").alias("account_name"))
-    out = stats.join(a, stats["ad_id"] == a["_ad"], "left").drop("_ad")
-    out = out.join(s, out["_ad_set"] == s["ad_set_id"], "left").drop("_ad_set")
-    out = out.join(c, out["_campaign"] == c["campaign_id"], "left").drop("_campaign")
-    return out.join(acc, out["_account"] == acc["_acct_key"], "left").drop("_account", "_acct_key")
+    dim = a.join(s, a["_ad_set"] == s["ad_set_id"], "left").drop("_ad_set")
+    dim = dim.join(c, dim["_campaign"] == c["campaign_id"], "left").drop("_campaign")
+    return dim.join(acc, dim["_account"] == acc["_acct_key"], "left").drop("_account", "_acct_key")
+
+
+def join_hierarchy(
+    stats: DataFrame, ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Left join of ad-keyed stats to the ad dimension; unknown ads keep NULL names."""
+    dim = ad_dimension(ads, ad_sets, campaigns, accounts)
+    return stats.join(dim, stats["ad_id"] == dim["_ad"], "left").drop("_ad")
 
 
 def join_campaign_account(stats: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ class AdReportInputs:
 
 def ad_stats(fact: DataFrame) -> DataFrame:
     """Spend as cost, clicks and impressions per date and ad; reach, frequency and conversions are 0."""
-    sums = fact.groupBy("date", "ad_id").agg(
+    sums = fact.groupBy("ad_id", "date").agg(
         F.sum("spend").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")
     )
     return sums.withColumns(
@@ -416,7 +422,7 @@ def build_ad_report_incremental(
     ``stop_time``; ``creatives`` holds each creative's newest snapshot.
     """
     inc = after_watermark(fact, target, lookback_days)
-    stats = inc.groupBy("date", "ad_id").agg(
+    stats = inc.groupBy("ad_id", "date").agg(
         F.sum("spend").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")
     )
     rows = join_hierarchy(stats, ads, ad_sets, ensure_columns(campaigns, {"start_time": "string", "stop_time": "string"}), accounts)

@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adspark.operators.batches import assign_batches, bucket_runs
+from adspark.operators.batches import bucket_runs, bucket_summary, combine_summaries, runs_from_summary
 from adspark.plans import entities
 from adspark.plans.facts import batch_rows, load_fact, shape
 from adspark.plans.registry import ENTITIES, FACTS
 from adspark.operators.replace import replay_onto
 from adspark.session import scratch_dir
-from adspark.sources.sinks import overwrite_table, read_target, replace_partitions
-from adspark.sources.tables import table_path
+from adspark.sources.sinks import overwrite_table, read_target, replace_partitions, staged
+from adspark.sources.tables import guarded_scan, table_path
 
 EPOCH = "_epoch"
 
@@ -51,28 +51,41 @@ def _land(batch: DataFrame, epoch_id: int, landed: str) -> DataFrame:
     return batch.sparkSession.read.parquet(landed).drop(EPOCH)
 
 
-def apply_fact_trigger(batch: DataFrame, epoch_id: int, name: str, landed: str, target: str) -> None:
-    """Apply one trigger of landing rows to fact ``name`` (a metric fact keeping ``run_id``)."""
+def apply_fact_trigger(batch: DataFrame, epoch_id: int, name: str, state: str, target: str) -> None:
+    """Apply one trigger of landing rows to fact ``name`` (a metric fact keeping ``run_id``).
+
+    ``state`` holds the landed copy and the bucket summary of every landed
+    stamp. Batches are numbered from the summary, which stays small (one
+    row per 121 s of covered time), so a trigger reads back only the landed
+    rows from the first batch it touches onwards.
+    """
     spark = batch.sparkSession
     spec = FACTS[name]
     if batch.isEmpty():
         return
-    rows = _land(batch, epoch_id, landed)
-    runs = bucket_runs(rows)
-    first_touched = assign_batches(batch.select("_time_extracted"), runs=runs).agg(F.min("run_id")).first()[0]
+    _land(batch, epoch_id, f"{state}/landed")
+    summary_path = f"{state}/buckets"
+    previous = guarded_scan(spark, summary_path)
+    fresh = bucket_summary(batch)
+    summary = staged(fresh if previous is None else combine_summaries(previous, fresh))
+    summary.write.mode("overwrite").parquet(summary_path)
+    runs = runs_from_summary(summary)
+    touched_runs = runs.join(fresh.select("bucket"), "bucket", "left_semi")
+    first_touched = touched_runs.agg(F.min("run_id")).first()[0]
+    cutoff_us = runs.where(F.col("run_id") == first_touched).agg(F.min("lo_us")).first()[0]
+    landed = spark.read.parquet(f"{state}/landed").drop(EPOCH)
+    redo = landed.where(F.col("_time_extracted") >= F.timestamp_micros(F.lit(cutoff_us)))
     current = read_target(spark, target, spec.schema())
     if current is None:
-        state = load_fact(rows, spec)
-        overwrite_table(state, target, ["date"])
+        overwrite_table(load_fact(redo, spec), target, ["date"])
         return
-    redo = batch_rows(rows, spec, runs).where(F.col("run_id") >= first_touched)
-    new = shape(redo, spec)
-    lo = redo.agg(F.min("date")).scalar()
-    hi = redo.agg(F.max("date")).scalar()
-    old_rows = current.where((F.col("run_id") >= first_touched) & F.col("date").isNotNull())
-    old_lo = old_rows.agg(F.min("date")).scalar()
-    old_hi = old_rows.agg(F.max("date")).scalar()
-    lo_all, hi_all = F.least(lo, F.coalesce(old_lo, lo)), F.greatest(hi, F.coalesce(old_hi, hi))
+    rows = batch_rows(redo, spec, runs)
+    new = shape(rows, spec)
+    lo = rows.agg(F.min("date")).scalar()
+    hi = rows.agg(F.max("date")).scalar()
+    old_rows = current.where(F.col("run_id") >= first_touched)
+    lo_all = F.least(lo, F.coalesce(old_rows.agg(F.min("date")).scalar(), lo))
+    hi_all = F.greatest(hi, F.coalesce(old_rows.agg(F.max("date")).scalar(), hi))
     touched = spark.range(1).select(F.explode(F.sequence(lo_all, hi_all)).alias("date"))
     part = current.join(touched, "date", "left_semi").where(F.col("run_id") < first_touched)
     content = replay_onto(part, new, "account_id", "date", "run_id")
@@ -94,7 +107,7 @@ def stream_fact_load(
     again later takes only the files landed since.
     """
     sample = spark.read.option("pathGlobFilter", glob).parquet(landing_dir)
-    landed = f"{checkpoint.rstrip('/')}/landed"
+    state = f"{checkpoint.rstrip('/')}/state"
     stream = (
         spark.readStream.schema(sample.schema)
         .option("pathGlobFilter", glob)
@@ -102,7 +115,7 @@ def stream_fact_load(
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: apply_fact_trigger(df, epoch, name, landed, target))
+        stream.writeStream.foreachBatch(lambda df, epoch: apply_fact_trigger(df, epoch, name, state, target))
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
         .trigger(availableNow=True)
         .start()
