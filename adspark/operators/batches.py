@@ -99,16 +99,46 @@ def assign_batches(
     return keyed.join(mapping, keyed["_bucket"].eqNullSafe(mapping["_bucket"]), "left").drop("_bucket")
 
 
-def extraction_gaps(df: DataFrame, ts: str = STAMP) -> DataFrame:
-    """Whole seconds since the previous stamp, over the distinct stamps of the table.
+def extraction_gaps(
+    df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS
+) -> DataFrame:
+    """Every distinct stamp with the whole seconds since the previous one.
+
+    Columns: the stamp (named ``ts``), ``gap_seconds`` (NULL for the first
+    stamp) and ``starts_batch`` (the first stamp, or a gap over
+    ``gap_seconds``), the split rule of :func:`bucket_runs`.
 
-    Ties have a gap of 0 and are reported once. The ordered window runs over
-    distinct stamps, which for a landing table is a small fraction of rows.
+    The previous stamp is found in three levels, so no window sorts more than
+    one second of distinct stamps, one hour of seconds, or one row per hour
+    of the covered span: within its second; else the last stamp of the
+    previous non-empty second of its hour; else the last stamp of the
+    previous non-empty hour.
     """
-    stamps = df.select(F.col(ts).alias("ts")).where(F.col("ts").isNotNull()).distinct()
-    order = Window.orderBy("ts")
-    gap_us = F.unix_micros(F.col("ts")) - F.unix_micros(F.lag("ts").over(order))
-    return stamps.withColumn("gap_seconds", F.floor(gap_us / F.lit(1_000_000)).cast("bigint"))
+    us = F.col("_us")
+    stamps = (
+        df.select(F.col(ts).alias(ts), F.unix_micros(F.col(ts)).alias("_us"))
+        .where(us.isNotNull())
+        .distinct()
+        .withColumn("_sec", _bucket(us, 1_000_000))
+        .withColumn("_hour", _bucket(us, 3_600_000_000))
+    )
+    seconds = stamps.groupBy("_hour", "_sec").agg(F.max("_us").alias("_sec_hi"))
+    hours = seconds.groupBy("_hour").agg(F.max("_sec_hi").alias("_hour_hi"))
+    # One row per non-empty hour of the span: 87,600 rows for ten years.
+    prev_hour = hours.select("_hour", F.lag("_hour_hi").over(Window.orderBy("_hour")).alias("_prev_hour_hi"))
+    prev_second = seconds.join(F.broadcast(prev_hour), "_hour").select(
+        "_sec",
+        F.coalesce(
+            F.lag("_sec_hi").over(Window.partitionBy("_hour").orderBy("_sec")), F.col("_prev_hour_hi")
+        ).alias("_prev_sec_hi"),
+    )
+    prev = F.coalesce(F.lag("_us").over(Window.partitionBy("_sec").orderBy("_us")), F.col("_prev_sec_hi"))
+    gap = F.floor((us - prev) / F.lit(1_000_000)).cast("bigint")
+    return (
+        stamps.join(prev_second, "_sec")
+        .select(ts, gap.alias("gap_seconds"))
+        .withColumn("starts_batch", F.col("gap_seconds").isNull() | (F.col("gap_seconds") > gap_seconds))
+    )
 
 
 def batch_bounds(runs: DataFrame) -> DataFrame:

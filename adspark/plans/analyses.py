@@ -360,6 +360,20 @@ def join_breakdown_actions(fact: DataFrame, actions: DataFrame, keys: list[str],
     return groups.join(pivot, keys, "left")
 
 
+
+def pair_summary(counts: DataFrame, values: DataFrame, by: list[str]) -> DataFrame:
+    """Summed conversion counts and values per group, from the two pair facts.
+
+    The facts are stacked and reduced in one aggregation instead of joined,
+    so a group present in only one of them keeps its other total NULL and no
+    group repeats rows of the other fact.
+    """
+    stacked = counts.select(
+        *by, F.col("conversion_count").alias("_n"), F.lit(None).cast("double").alias("_v")
+    ).unionByName(values.select(*by, F.lit(None).cast("bigint").alias("_n"), F.col("conversion_value").alias("_v")))
+    sums = stacked.groupBy(*by).agg(F.sum("_n").alias("conversions"), F.sum("_v").alias("conversion_value"))
+    return sums.withColumn("value_per_conversion", safe_divide("conversion_value", "conversions"))
+
 # Query functions over a landing folder, with the documented defaults.
 
 def _mcr(spark: SparkSession, base: str) -> DataFrame:
@@ -466,3 +480,15 @@ def join_breakdown_actions_query(spark: SparkSession, base: str) -> DataFrame:
         ["ad_id", "date", "device_platform"],
         {"actions_link_click": "link_click", "actions_purchase": "purchase"},
     )
+
+
+def device_report_kpis_by_account_query(spark: SparkSession, base: str) -> DataFrame:
+    return breakdown_kpis(facts.device_report(spark, base), ["account_id", "date", "device_platform"])
+
+
+def region_conversion_summary_query(spark: SparkSession, base: str) -> DataFrame:
+    return pair_summary(
+        facts.region_report_conversions(spark, base),
+        facts.region_report_conversion_values(spark, base),
+        ["region", "conversion_type"],
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adspark.functions.columns import lenient_date
-from adspark.operators.batches import assign_batches, bucket_runs
+from adspark.operators.batches import assign_batches, bucket_runs, extraction_gaps
 from adspark.sources.tables import empty, read_landing
 
 BATCH_SCHEMA = T.StructType(
@@ -46,3 +46,22 @@ def extraction_batches(spark: SparkSession, base: str) -> DataFrame:
     """Every extraction batch of the ad insights landing table."""
     landing = read_landing(spark, base, "insights_ad")
     return empty(spark, BATCH_SCHEMA) if landing is None else describe_batches(landing)
+
+
+GAP_SCHEMA = T.StructType(
+    [
+        T.StructField("_time_extracted", T.TimestampType()),
+        T.StructField("gap_seconds", T.LongType()),
+        T.StructField("starts_batch", T.BooleanType()),
+    ]
+)
+
+
+def extraction_gaps_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct stamp of the ad insights landing table with its gap to the previous one.
+
+    An audit of the batch split: ``starts_batch`` marks the stamps where
+    :func:`extraction_batches` opens a new batch.
+    """
+    landing = read_landing(spark, base, "insights_ad")
+    return empty(spark, GAP_SCHEMA) if landing is None else extraction_gaps(landing)

@@ -23,6 +23,7 @@ ANALYSIS_QUERIES = [
     "top_value_types", "value_attribution", "value_trends", "campaign_revenue", "roas_by_window",
     "current_custom_conversions", "entity_change_history", "state_as_of", "version_changes",
     "image_creative_links", "join_breakdown_actions", "filter_tenant", "breakdown_kpis", "breakdown_attribution",
+    "device_report_kpis_by_account", "region_conversion_summary",
 ]
 
 QUERIES = {
@@ -30,6 +31,7 @@ QUERIES = {
     **{n: getattr(entities, n) for n in ENTITY_QUERIES},
     **{n: getattr(analyses, f"{n}_query") for n in ANALYSIS_QUERIES},
     "extraction_batches": extractions.extraction_batches,
+    "extraction_gaps": extractions.extraction_gaps_query,
     "creative_utm": creatives.creative_utm_query,
     "report_ad": reports.report_ad,
     "report_monthly_campaign": reports.report_monthly_campaign,

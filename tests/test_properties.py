@@ -8,8 +8,9 @@ from datetime import datetime, timedelta, timezone
 from catalog import QUERIES
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from adspark.operators.batches import assign_batches
+from adspark.operators.batches import assign_batches, extraction_gaps
 from adspark.operators.replace import replace_range
 from adspark.plans.facts import batch_rows, load_fact
 from adspark.plans.registry import FACTS
@@ -54,6 +55,39 @@ def test_bucketed_batches_equal_the_plain_definition(spark, gaps, shuffle):
     assert got == plain_runs(stamps)
 
 
+
+stamp_steps = st.lists(
+    st.one_of(
+        st.just(0),
+        st.integers(1, 999_999),
+        st.sampled_from([1_000_000, 3_599_999_999, 3_600_000_000, 120_999_999, 121_000_000]),
+        st.integers(1_000_000, 20_000_000_000),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SLOW
+@given(steps=stamp_steps, shuffle=st.randoms())
+def test_gaps_equal_the_plain_definition(spark, steps, shuffle):
+    base = int(T0.timestamp() * 1_000_000)
+    stamps, t = [], base
+    for step in steps:
+        t += step
+        stamps.append(t)
+    shuffle.shuffle(stamps)
+    rows = [(T0 + timedelta(microseconds=s - base),) for s in stamps] + [(None,)]
+    df = spark.createDataFrame(rows, "_time_extracted timestamp")
+    out = extraction_gaps(df).select(F.unix_micros("_time_extracted").alias("us"), "gap_seconds", "starts_batch")
+    got = sorted((r.us, r.gap_seconds, r.starts_batch) for r in out.collect())
+    distinct = sorted(set(stamps))
+    want = []
+    for i, s in enumerate(distinct):
+        gap = None if i == 0 else (s - distinct[i - 1]) // 1_000_000
+        want.append((s, gap, gap is None or gap > 120))
+    assert got == want
+
 batches = st.lists(
     st.lists(st.tuples(st.sampled_from(["1", "2", "3", None]), st.integers(1, 6)), min_size=1, max_size=6),
     min_size=1,
