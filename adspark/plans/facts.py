@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adspark.functions.columns import parse_date, required, row_hash, to_double, to_long
 from adspark.operators.batches import assign_batches
 from adspark.operators.explode import explode_actions, explode_pairs
-from adspark.operators.replace import replay_onto, replay_survivors
+from adspark.operators.replace import batch_scope, replay_onto, replay_survivors, rows_in_scope
 from adspark.plans.registry import FACTS
 from adspark.plans.specs import ACTION_COLUMNS, OPTIONAL_SOURCE_COLUMNS, FactSpec
 from adspark.sources.tables import empty, ensure_columns, read_landing
@@ -112,6 +113,28 @@ def apply_batches(
     return replay_onto(target, new, "account_id", "date", "run_id")
 
 
+
+def newest_batch_changes(landing: DataFrame, spec: FactSpec) -> DataFrame:
+    """What applying the newest batch to the state left by all earlier ones does.
+
+    Rows of the earlier state inside the newest batch's scope come out with
+    ``change = 'replaced'``, the newest batch's rows with ``'inserted'``;
+    the columns are the spec's without the load clock. The earlier state is
+    the closed-form replay of the earlier batches and the scope is one row
+    per account of the newest batch, so this is one pass over the landing
+    rows plus a semi-join on the account.
+    """
+    rows = batch_rows(landing, spec)
+    last = rows.agg(F.max("run_id")).scalar()
+    newest = rows.where(F.col("run_id") == last)
+    before = replay_survivors(rows.where(F.col("run_id") < last), SCOPE_ACCOUNT, "date", "run_id")
+    replaced = rows_in_scope(before, batch_scope(newest, SCOPE_ACCOUNT, "date"), SCOPE_ACCOUNT)
+    columns = [c for c in spec.columns if c != "_loaded_at"]
+    return (
+        shape(replaced, spec).select(*columns, F.lit("replaced").alias("change"))
+        .unionByName(shape(newest, spec).select(*columns, F.lit("inserted").alias("change")))
+    )
+
 def fact_query(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Load fact ``name`` from its landing table under ``base``; empty if the table is missing."""
     spec = FACTS[name]
@@ -219,3 +242,13 @@ def daily_publisher_platform_account_report(spark: SparkSession, base: str) -> D
 def daily_publisher_platform_account_report_actions(spark: SparkSession, base: str) -> DataFrame:
     """Actions per account, day and publisher platform."""
     return fact_query(spark, base, "daily_publisher_platform_account_report_actions")
+
+
+def latest_batch_load(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the newest ad insights batch replaces in, and inserts into, the ad fact."""
+    spec = FACTS["ad_report"]
+    landing = read_landing(spark, base, spec.landing)
+    if landing is None:
+        fields = [f for f in spec.schema().fields if f.name != "_loaded_at"]
+        return empty(spark, T.StructType([*fields, T.StructField("change", T.StringType())]))
+    return newest_batch_changes(landing, spec)

@@ -32,6 +32,7 @@ QUERIES = {
     **{n: getattr(analyses, f"{n}_query") for n in ANALYSIS_QUERIES},
     "extraction_batches": extractions.extraction_batches,
     "extraction_gaps": extractions.extraction_gaps_query,
+    "latest_batch_load": facts.latest_batch_load,
     "creative_utm": creatives.creative_utm_query,
     "report_ad": reports.report_ad,
     "report_monthly_campaign": reports.report_monthly_campaign,
