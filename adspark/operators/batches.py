@@ -11,8 +11,10 @@ Instead stamps are bucketed by ``floor(micros / width)`` with
 ``width`` apart, so no split falls inside a bucket. The ordered window then
 runs over the bucket summary only, whose size is bounded by the time span
 covered (at most 715 buckets a day for the default gap), not by the row count.
-The bucket-to-run map is joined back on the bucket number, an equi-join that
-adaptive execution broadcasts when the summary is small.
+The bucket-to-run map is joined back on the bucket number. It is broadcast
+explicitly, so the landing rows are never shuffled for it: its size is bounded
+by the time span (two longs per bucket, under 12 KB a day of stamps), not by
+the row count.
 """
 
 from __future__ import annotations
