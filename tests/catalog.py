@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adspark.plans import analyses, creatives, entities, extractions, facts, reports
+from adspark.plans import analyses, creatives, entities, extractions, facts, operations, reports
 from adspark.streaming import loads
 
 FACT_QUERIES = [
@@ -26,10 +26,16 @@ ANALYSIS_QUERIES = [
     "device_report_kpis_by_account", "region_conversion_summary",
 ]
 
+OPERATION_QUERIES = [
+    "assign_batches", "latest_batch", "batch_scope", "typed_projection", "explode_actions", "explode_pairs",
+    "ad_stats", "campaign_stats", "pivot_actions", "join_hierarchy", "join_creative_images", "name_taxonomy",
+]
+
 QUERIES = {
     **{n: getattr(facts, n) for n in FACT_QUERIES},
     **{n: getattr(entities, n) for n in ENTITY_QUERIES},
     **{n: getattr(analyses, f"{n}_query") for n in ANALYSIS_QUERIES},
+    **{n: getattr(operations, f"{n}_query") for n in OPERATION_QUERIES},
     "extraction_batches": extractions.extraction_batches,
     "extraction_gaps": extractions.extraction_gaps_query,
     "latest_batch_load": facts.latest_batch_load,
