@@ -140,3 +140,27 @@ def name_taxonomy_query(spark: SparkSession, base: str) -> DataFrame:
     campaigns = entities.campaign_history(spark, base)
     pieces = [name_piece("name", delimiter, i).alias(f"campaign_pos_{i}") for i in range(1, reports.TAXONOMY_DEPTH + 1)]
     return campaigns.select("id", "name", *pieces)
+
+
+def rows_in_scope_query(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the ad fact left by the earlier batches that the newest batch's scope covers.
+
+    These are the rows a recurring load of the newest batch deletes before
+    inserting the batch.
+    """
+    changes = facts.latest_batch_load(spark, base)
+    return changes.where(F.col("change") == "replaced").drop("change")
+
+
+def join_campaign_account_query(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign-month sums with the campaign and account names, as the monthly report joins them."""
+    return reports.join_campaign_account(
+        reports.campaign_stats(facts.monthly_campaign_report(spark, base)),
+        entities.campaign_history(spark, base),
+        entities.account_history(spark, base),
+    )
+
+
+def current_rows_query(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of every creative in the versioned creative history."""
+    return entities.creative_history(spark, base).where("is_current")

@@ -29,6 +29,7 @@ ANALYSIS_QUERIES = [
 OPERATION_QUERIES = [
     "assign_batches", "latest_batch", "batch_scope", "typed_projection", "explode_actions", "explode_pairs",
     "ad_stats", "campaign_stats", "pivot_actions", "join_hierarchy", "join_creative_images", "name_taxonomy",
+    "rows_in_scope", "join_campaign_account", "current_rows",
 ]
 
 QUERIES = {
