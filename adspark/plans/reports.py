@@ -148,7 +148,7 @@ def join_creative_images(creatives: DataFrame, images: DataFrame) -> DataFrame:
     NULL never matches NULL: the creative side defaults to '' and the image
     side to '999'.
     """
-    img = images.withColumn("_hash", F.element_at(F.split("id", ":", -1), 2))
+    img = images.withColumn("_hash", F.try_element_at(F.split("id", ":", -1), F.lit(2)))
     newest = latest_per_key(img, ["_hash"], [F.col("effective_from").desc(), F.col("_row_id").desc()])
     right = newest.select(
         F.coalesce(F.col("_hash"), F.lit("999")).alias("_h"),

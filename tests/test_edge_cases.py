@@ -15,6 +15,7 @@ from adspark.plans.creatives import creative_utm
 from adspark.plans.entities import load_close_only, load_entity
 from adspark.plans.facts import load_fact
 from adspark.plans.registry import ENTITIES, FACTS
+from adspark.plans.reports import join_creative_images
 
 T0 = datetime(2026, 4, 2, 2, 0, 0, tzinfo=timezone.utc)
 AD_LANDING = (
@@ -251,3 +252,15 @@ def test_creative_utm_parsing(spark):
 def test_timestamps_are_instants(spark):
     df = spark.createDataFrame([(T0,)], "t timestamp")
     assert df.select(F.unix_micros("t")).first()[0] == int(T0.timestamp()) * 1_000_000
+
+
+def test_image_without_hash_part_matches_no_creative(spark):
+    stamp = datetime(2026, 4, 2, tzinfo=timezone.utc)
+    images = spark.createDataFrame(
+        [("acct:abc", stamp, "r1", "https://img/abc", "https://img/abc/128"),
+         ("nohash", stamp, "r2", "https://img/x", "https://img/x/128")],
+        "id string, effective_from timestamp, _row_id string, permalink_url string, url_128 string",
+    )
+    creatives = spark.createDataFrame([("c1", "abc"), ("c2", None), ("c3", "")], "id string, image_hash string")
+    got = {r.id: r.image_permalink_url for r in join_creative_images(creatives, images).collect()}
+    assert got == {"c1": "https://img/abc", "c2": None, "c3": None}
