@@ -16,7 +16,7 @@ one pass over the landing rows whatever the number of batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,13 +27,20 @@ def batch_scope(batch: DataFrame, account: str, date: str = "date", run: str | N
     the batch, with the batch's least and greatest date over all its rows,
     whatever their account. With ``run=None`` the frame is a single batch.
     """
-    accounts = batch.where(F.col(account).isNotNull())
     if run is None:
+        accounts = batch.where(F.col(account).isNotNull())
         lo = batch.agg(F.min(date)).scalar()
         hi = batch.agg(F.max(date)).scalar()
         return accounts.select(account).distinct().select(account, lo.alias("lo"), hi.alias("hi"))
-    bounds = batch.groupBy(run).agg(F.min(date).alias("lo"), F.max(date).alias("hi"))
-    return accounts.select(run, account).distinct().join(bounds, run)
+    # One aggregation per (batch, account), NULL accounts included, so the
+    # batch bounds cover every row; the window then runs over at most one
+    # row per account of a batch, never over landing rows.
+    per_account = batch.groupBy(run, account).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
+    whole_batch = Window.partitionBy(run)
+    bounded = per_account.select(
+        run, account, F.min("_lo").over(whole_batch).alias("lo"), F.max("_hi").over(whole_batch).alias("hi")
+    )
+    return bounded.where(F.col(account).isNotNull())
 
 
 def rows_in_scope(target: DataFrame, scope: DataFrame, account: str, date: str = "date") -> DataFrame:
