@@ -97,6 +97,23 @@ def load_fact(landing: DataFrame, spec: FactSpec, loaded_at: Column | None = Non
     return shape(kept, spec, loaded_at)
 
 
+
+def replayed_rows(landing: DataFrame, specs: list[FactSpec]) -> DataFrame:
+    """Batch rows that survive the replay, with every landing column ``specs`` read.
+
+    The facts of one feed share their landing table and their replacement
+    (decided on the unexploded rows), so one replay serves them all; each
+    fact is then ``shape(rows, spec)``.
+    """
+    optional = {c: "string" for spec in specs for c in (*OPTIONAL_SOURCE_COLUMNS, *landing_columns(spec))}
+    rows = batch_rows(ensure_columns(landing, optional), specs[0])
+    return replay_survivors(rows, SCOPE_ACCOUNT, "date", "run_id")
+
+
+def typed(spec: FactSpec, names: list[str]) -> list[Column]:
+    """The spec's typed output columns ``names``, computed from batch rows."""
+    return [_column(n, spec, F.current_timestamp()) for n in names]
+
 def apply_batches(
     target: DataFrame, landing: DataFrame, spec: FactSpec, after_run: int, loaded_at: Column | None = None
 ) -> DataFrame:

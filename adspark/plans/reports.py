@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.functions.columns import concat_hash, iso_date_part, local_datetime, name_piece, post_url
+from adspark.functions.columns import concat_hash, iso_date_part, local_datetime, name_piece, post_url, to_double
+from adspark.operators.explode import action_elements
 from adspark.operators.latest import latest_per_key
 from adspark.operators.merge import merge_upsert
 from adspark.plans import entities, facts
 from adspark.plans.creatives import creative_utm
-from adspark.plans.registry import ENTITIES
+from adspark.plans.registry import ENTITIES, FACTS
 from adspark.plans.specs import Conversion, Field, RegexFilter, ReportConfig
 from adspark.sources.tables import ensure_columns, read_landing
 
@@ -191,7 +192,12 @@ CREATIVE_FIELDS = ("post_id", "post_body", "post_url", "image_permalink_url", "i
 
 @dataclass(frozen=True)
 class AdReportInputs:
-    """Loaded tables an ad report reads; creatives and images are optional."""
+    """Loaded tables an ad report reads; creatives and images are optional.
+
+    ``rows``, when given, are the replayed ad insights landing rows the
+    three facts are shaped from; stats and pivots are then taken from them
+    in one aggregation.
+    """
 
     fact: DataFrame
     actions: DataFrame | None
@@ -203,6 +209,7 @@ class AdReportInputs:
     creatives: DataFrame | None = None
     images: DataFrame | None = None
     creative_utms: DataFrame | None = None
+    rows: DataFrame | None = None
 
 
 def ad_stats(fact: DataFrame) -> DataFrame:
@@ -215,16 +222,45 @@ def ad_stats(fact: DataFrame) -> DataFrame:
     )
 
 
+
+def event_sum(source: str, event: str) -> Column:
+    """Sum of the parsed values of ``event`` elements in one row's JSON actions; NULL if none has a value."""
+    values = F.transform(
+        F.filter(action_elements(source), lambda e: e["action_type"] == F.lit(event)), lambda e: to_double(e["value"])
+    )
+    present = F.filter(values, lambda v: v.isNotNull())
+    return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v))
+
+
+def ad_stats_with_pivots(rows: DataFrame, config: ReportConfig) -> DataFrame:
+    """:func:`ad_stats` joined with the configured pivots, in one aggregation of replayed rows.
+
+    Each row's event sums are taken from its JSON arrays, so the action facts
+    are neither exploded nor joined; the sums per (ad, date) equal the pivots
+    of the exploded facts, NULL where no element of the event has a value.
+    """
+    spec = FACTS["ad_report"]
+    base = rows.select(*facts.typed(spec, ["ad_id", "date", "spend", "clicks", "impressions"]), "actions", "action_values")
+    sums = [F.sum("spend").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")]
+    for enabled, source in ((config.actions, "actions"), (config.action_values, "action_values")):
+        if enabled and config.conversions:
+            sums += [F.sum(event_sum(source, c.event_name)).alias(f"{source}_{c.output_name}") for c in config.conversions]
+    stats = base.groupBy("ad_id", "date").agg(*sums)
+    return stats.withColumns({"reach": F.lit(0).cast("bigint"), "frequency": F.lit(0.0), "conversions": F.lit(0.0)})
+
 def ad_report_rows(inputs: AdReportInputs, config: ReportConfig) -> DataFrame:
     """The enriched ad-day rows every ad report field is evaluated on."""
     keys = ["ad_id", "date"]
-    stats = ad_stats(inputs.fact)
-    pivots = []
-    if config.actions and inputs.actions is not None and config.conversions:
-        pivots.append(pivot_actions(inputs.actions, keys, config.conversions, "actions"))
-    if config.action_values and inputs.action_values is not None and config.conversions:
-        pivots.append(pivot_actions(inputs.action_values, keys, config.conversions, "action_values"))
-    rows = join_pivots(stats, pivots, keys)
+    if inputs.rows is not None:
+        rows = ad_stats_with_pivots(inputs.rows, config)
+    else:
+        stats = ad_stats(inputs.fact)
+        pivots = []
+        if config.actions and inputs.actions is not None and config.conversions:
+            pivots.append(pivot_actions(inputs.actions, keys, config.conversions, "actions"))
+        if config.action_values and inputs.action_values is not None and config.conversions:
+            pivots.append(pivot_actions(inputs.action_values, keys, config.conversions, "action_values"))
+        rows = join_pivots(stats, pivots, keys)
     rows = join_hierarchy(rows, inputs.ads, inputs.ad_sets, inputs.campaigns, inputs.accounts)
     taxonomy = {
         f"campaign_pos_{i}": name_piece("campaign_name", config.campaign_delimiter, i) for i in range(1, TAXONOMY_DEPTH + 1)
@@ -288,10 +324,18 @@ def ad_report_inputs(spark: SparkSession, base: str, with_creatives: bool = Fals
             creatives = entities.load_entity(landing, ENTITIES["creative_history"]).where("is_current")
             utms = creative_utm(landing)
         images = entities.ad_image_history(spark, base)
+    specs = [FACTS[n] for n in ("ad_report", "ad_report_actions", "ad_report_action_values")]
+    landing_ad = read_landing(spark, base, specs[0].landing)
+    if landing_ad is None:
+        loaded = [facts.fact_query(spark, base, s.name) for s in specs]
+        rows = None
+    else:
+        rows = facts.replayed_rows(landing_ad, specs)
+        loaded = [facts.shape(rows, s) for s in specs]
     return AdReportInputs(
-        fact=facts.ad_report(spark, base),
-        actions=facts.ad_report_actions(spark, base),
-        action_values=facts.ad_report_action_values(spark, base),
+        fact=loaded[0],
+        actions=loaded[1],
+        action_values=loaded[2],
         ads=entities.ad_history(spark, base),
         ad_sets=entities.ad_set_history(spark, base),
         campaigns=entities.campaign_history(spark, base),
@@ -299,6 +343,7 @@ def ad_report_inputs(spark: SparkSession, base: str, with_creatives: bool = Fals
         creatives=creatives,
         images=images,
         creative_utms=utms,
+        rows=rows,
     )
 
 
