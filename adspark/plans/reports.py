@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adspark.functions.columns import concat_hash, iso_date_part, local_datetime, name_piece, post_url, to_double
@@ -232,6 +232,14 @@ def event_sum(source: str, event: str) -> Column:
     return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v))
 
 
+def _configured_event_sums(config: ReportConfig) -> dict[str, Column]:
+    sums = {}
+    for enabled, source in ((config.actions, "actions"), (config.action_values, "action_values")):
+        if enabled and config.conversions:
+            sums.update({f"{source}_{c.output_name}": event_sum(source, c.event_name) for c in config.conversions})
+    return sums
+
+
 def ad_stats_with_pivots(rows: DataFrame, config: ReportConfig) -> DataFrame:
     """:func:`ad_stats` joined with the configured pivots, in one aggregation of replayed rows.
 
@@ -242,9 +250,7 @@ def ad_stats_with_pivots(rows: DataFrame, config: ReportConfig) -> DataFrame:
     spec = FACTS["ad_report"]
     base = rows.select(*facts.typed(spec, ["ad_id", "date", "spend", "clicks", "impressions"]), "actions", "action_values")
     sums = [F.sum("spend").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")]
-    for enabled, source in ((config.actions, "actions"), (config.action_values, "action_values")):
-        if enabled and config.conversions:
-            sums += [F.sum(event_sum(source, c.event_name)).alias(f"{source}_{c.output_name}") for c in config.conversions]
+    sums += [F.sum(e).alias(n) for n, e in _configured_event_sums(config).items()]
     stats = base.groupBy("ad_id", "date").agg(*sums)
     return stats.withColumns({"reach": F.lit(0).cast("bigint"), "frequency": F.lit(0.0), "conversions": F.lit(0.0)})
 
@@ -391,6 +397,30 @@ def campaign_stats(fact: DataFrame) -> DataFrame:
     )
 
 
+
+def campaign_stats_with_pivots(rows: DataFrame, config: ReportConfig) -> DataFrame:
+    """:func:`campaign_stats` with the configured pivots, from one aggregation of replayed rows.
+
+    Pivots belong to the (campaign, date), as when the pivoted facts are
+    joined on those keys, so each (date, campaign, account) group takes the
+    sum over its campaign-date by a window over the aggregated groups.
+    """
+    spec = FACTS["monthly_campaign_report"]
+    names = ["date", "campaign_id", "account_id", "spend", "clicks", "impressions", "reach", "frequency"]
+    base = rows.select(*facts.typed(spec, names), "actions", "action_values")
+    events = _configured_event_sums(config)
+    stats = base.groupBy("date", "campaign_id", "account_id").agg(
+        F.sum("spend").alias("cost"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("reach").alias("reach"),
+        F.sum("frequency").alias("frequency"),
+        F.lit(0.0).alias("conversions"),
+        *[F.sum(e).alias(n) for n, e in events.items()],
+    )
+    campaign_day = Window.partitionBy("campaign_id", "date")
+    return stats.withColumns({n: F.sum(n).over(campaign_day) for n in events})
+
 def build_monthly_campaign_report(
     fact: DataFrame,
     actions: DataFrame | None,
@@ -399,15 +429,23 @@ def build_monthly_campaign_report(
     accounts: DataFrame,
     config: ReportConfig = MONTHLY_CAMPAIGN_CONFIG,
     now: Column | None = None,
+    landing_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Campaign-month stats with names and pivots; ``last_synced_at`` is the run time."""
+    """Campaign-month stats with names and pivots; ``last_synced_at`` is the run time.
+
+    With ``landing_rows`` (the replayed landing rows the facts are shaped
+    from), stats and pivots come from one aggregation of them.
+    """
     keys = ["campaign_id", "date"]
-    pivots = []
-    if config.actions and actions is not None and config.conversions:
-        pivots.append(pivot_actions(actions, keys, config.conversions, "actions"))
-    if config.action_values and action_values is not None and config.conversions:
-        pivots.append(pivot_actions(action_values, keys, config.conversions, "action_values"))
-    rows = join_pivots(campaign_stats(fact), pivots, keys)
+    if landing_rows is not None:
+        rows = campaign_stats_with_pivots(landing_rows, config)
+    else:
+        pivots = []
+        if config.actions and actions is not None and config.conversions:
+            pivots.append(pivot_actions(actions, keys, config.conversions, "actions"))
+        if config.action_values and action_values is not None and config.conversions:
+            pivots.append(pivot_actions(action_values, keys, config.conversions, "action_values"))
+        rows = join_pivots(campaign_stats(fact), pivots, keys)
     rows = join_campaign_account(rows, campaigns, accounts)
     rows = rows.withColumns(
         {
@@ -423,13 +461,19 @@ def report_monthly_campaign(
     spark: SparkSession, base: str, config: ReportConfig = MONTHLY_CAMPAIGN_CONFIG
 ) -> DataFrame:
     """The configurable monthly campaign report over the loads under ``base``."""
+    specs = [FACTS[n] for n in ("monthly_campaign_report", "monthly_campaign_report_actions", "monthly_campaign_report_action_values")]
+    landing = read_landing(spark, base, specs[0].landing)
+    if landing is None:
+        loaded, rows = [facts.fact_query(spark, base, s.name) for s in specs], None
+    else:
+        rows = facts.replayed_rows(landing, specs)
+        loaded = [facts.shape(rows, s) for s in specs]
     return build_monthly_campaign_report(
-        facts.monthly_campaign_report(spark, base),
-        facts.monthly_campaign_report_actions(spark, base),
-        facts.monthly_campaign_report_action_values(spark, base),
+        *loaded,
         entities.campaign_history(spark, base),
         entities.account_history(spark, base),
         config,
+        landing_rows=rows,
     )
 
 
