@@ -25,6 +25,21 @@ def action_elements(c: str | Column) -> Column:
     return F.filter(parsed, lambda s: s["action_type"].isNotNull())
 
 
+
+def element_total(column: str | Column, field: str = "value", action_type: str | None = None) -> Column:
+    """Sum of one measure over a row's typed action elements, optionally of one type.
+
+    Equals summing the measure over the rows :func:`explode_actions` would
+    give for this row: unparseable values are skipped, and the result is
+    NULL when no element has a value. Lets an aggregation over landing rows
+    total actions without exploding them.
+    """
+    elements = action_elements(column)
+    if action_type is not None:
+        elements = F.filter(elements, lambda e: e["action_type"] == F.lit(action_type))
+    values = F.filter(F.transform(elements, lambda e: to_double(e[field])), lambda v: v.isNotNull())
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))
+
 def explode_actions(df: DataFrame, column: str, keep: list[str] | None = None) -> DataFrame:
     """One row per typed action element of ``column``, measures as doubles.
 

@@ -10,11 +10,17 @@ group key) plus at most one small join; orderings are applied last.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adspark.functions.columns import month_label, safe_divide
+from adspark.operators.explode import action_elements, element_total
 from adspark.plans import entities, facts
+from adspark.plans.registry import FACTS
+from adspark.plans.specs import FactSpec
+from adspark.sources.tables import read_landing
 
 AS_OF = "2026-07-15"
 STATE_INSTANT = "2026-05-15 00:00:00Z"
@@ -240,6 +246,10 @@ def roas_by_window(values: DataFrame, fact: DataFrame, as_of: str = AS_OF, month
         )
     )
     joined = spend.join(value, "campaign_id").where(F.col("total_spend") > 0)
+    return _roas_columns(joined)
+
+
+def _roas_columns(joined: DataFrame) -> DataFrame:
     out = joined.select(
         "campaign_id",
         "total_spend",
@@ -255,6 +265,33 @@ def roas_by_window(values: DataFrame, fact: DataFrame, as_of: str = AS_OF, month
     return out.orderBy(F.col("overall_roas").desc())
 
 
+
+ROAS_MEASURES = {
+    "total_value": "value",
+    "inline_value": "inline",
+    "click_attributed_value": "7d_click",
+    "view_attributed_value": "1d_view",
+}
+
+
+def roas_by_window_from_rows(rows: DataFrame, as_of: str = AS_OF, months: int = 3) -> DataFrame:
+    """:func:`roas_by_window` from the replayed campaign-month landing rows, in one aggregation.
+
+    Each row contributes its spend and the totals of its action_values
+    elements per measure; a campaign needs spend and at least one value
+    element, as in the inner join of the two facts.
+    """
+    spec = FACTS["monthly_campaign_report"]
+    base = rows.select(*facts.typed(spec, ["campaign_id", "date", "spend"]), "action_values")
+    window = trailing_months(base, months, as_of)
+    per_campaign = window.groupBy("campaign_id").agg(
+        F.sum("spend").alias("total_spend"),
+        F.sum(F.size(action_elements("action_values"))).alias("_elements"),
+        *[F.sum(element_total("action_values", field)).alias(out) for out, field in ROAS_MEASURES.items()],
+    )
+    joined = per_campaign.where((F.col("_elements") > 0) & (F.col("total_spend") > 0))
+    return _roas_columns(joined)
+
 # Entity history analyses.
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -360,6 +397,21 @@ def join_breakdown_actions(fact: DataFrame, actions: DataFrame, keys: list[str],
     return groups.join(pivot, keys, "left")
 
 
+def breakdown_actions_from_rows(rows: DataFrame, spec: FactSpec, keys: list[str], types: dict[str, str]) -> DataFrame:
+    """:func:`join_breakdown_actions` from replayed landing rows, in one aggregation.
+
+    Each row adds its metrics and its action totals per wanted type; a group
+    with a NULL key gets NULL action totals, as the left join never matches it.
+    """
+    base = rows.select(*facts.typed(spec, [*keys, "spend", "clicks", "impressions"]), "actions")
+    matched = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return base.groupBy(*keys).agg(
+        F.sum("spend").alias("spend"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
+        *[F.when(matched, F.sum(element_total("actions", "value", t))).alias(out) for out, t in types.items()],
+    )
+
 
 def pair_summary(counts: DataFrame, values: DataFrame, by: list[str]) -> DataFrame:
     """Summed conversion counts and values per group, from the two pair facts.
@@ -436,8 +488,17 @@ def campaign_revenue_query(spark: SparkSession, base: str) -> DataFrame:
     return campaign_revenue(facts.monthly_campaign_report_action_values(spark, base))
 
 
+def _replayed(spark: SparkSession, base: str, names: list[str]) -> DataFrame | None:
+    specs = [FACTS[n] for n in names]
+    landing = read_landing(spark, base, specs[0].landing)
+    return None if landing is None else facts.replayed_rows(landing, specs)
+
+
 def roas_by_window_query(spark: SparkSession, base: str) -> DataFrame:
-    return roas_by_window(facts.monthly_campaign_report_action_values(spark, base), _mcr(spark, base))
+    rows = _replayed(spark, base, ["monthly_campaign_report", "monthly_campaign_report_action_values"])
+    if rows is None:
+        return roas_by_window(facts.monthly_campaign_report_action_values(spark, base), _mcr(spark, base))
+    return roas_by_window_from_rows(rows)
 
 
 def current_custom_conversions_query(spark: SparkSession, base: str) -> DataFrame:
@@ -473,13 +534,17 @@ def breakdown_attribution_query(spark: SparkSession, base: str) -> DataFrame:
     return breakdown_attribution(facts.device_report_actions(spark, base), ["device_platform", "action_type"])
 
 
+BREAKDOWN_KEYS = ["ad_id", "date", "device_platform"]
+BREAKDOWN_TYPES = {"actions_link_click": "link_click", "actions_purchase": "purchase"}
+
+
 def join_breakdown_actions_query(spark: SparkSession, base: str) -> DataFrame:
-    return join_breakdown_actions(
-        facts.device_report(spark, base),
-        facts.device_report_actions(spark, base),
-        ["ad_id", "date", "device_platform"],
-        {"actions_link_click": "link_click", "actions_purchase": "purchase"},
-    )
+    rows = _replayed(spark, base, ["device_report", "device_report_actions"])
+    if rows is None:
+        return join_breakdown_actions(
+            facts.device_report(spark, base), facts.device_report_actions(spark, base), BREAKDOWN_KEYS, BREAKDOWN_TYPES
+        )
+    return breakdown_actions_from_rows(rows, FACTS["device_report"], BREAKDOWN_KEYS, BREAKDOWN_TYPES)
 
 
 def device_report_kpis_by_account_query(spark: SparkSession, base: str) -> DataFrame:

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adspark.functions.columns import concat_hash, iso_date_part, local_datetime, name_piece, post_url, to_double
-from adspark.operators.explode import action_elements
+from adspark.functions.columns import concat_hash, iso_date_part, local_datetime, name_piece, post_url
+from adspark.operators.explode import element_total
 from adspark.operators.latest import latest_per_key
 from adspark.operators.merge import merge_upsert
 from adspark.plans import entities, facts
@@ -225,12 +225,7 @@ def ad_stats(fact: DataFrame) -> DataFrame:
 
 def event_sum(source: str, event: str) -> Column:
     """Sum of the parsed values of ``event`` elements in one row's JSON actions; NULL if none has a value."""
-    values = F.transform(
-        F.filter(action_elements(source), lambda e: e["action_type"] == F.lit(event)), lambda e: to_double(e["value"])
-    )
-    present = F.filter(values, lambda v: v.isNotNull())
-    return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v))
-
+    return element_total(source, "value", event)
 
 def _configured_event_sums(config: ReportConfig) -> dict[str, Column]:
     sums = {}
