@@ -163,3 +163,11 @@ def test_fact_scans_read_only_the_columns_they_use(spark, data_dir, capsys):
     plan = physical_plan(QUERIES["ad_report"](spark, base), capsys)
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("actions" not in s and "conversion_values" not in s for s in schemas)
+
+
+def test_ad_report_shares_one_replay_of_the_landing_table(spark, data_dir, capsys):
+    base = os.path.join(data_dir, "sf0.001")
+    plan = physical_plan(QUERIES["report_ad"](spark, base), capsys)
+    scans = [line for line in plan.splitlines() if "Location" in line and "insights_ad" in line]
+    # One replay: the rows, their batch numbers, the batch scopes and the scopes' batch numbers.
+    assert len(scans) == 4
