@@ -60,10 +60,13 @@ def explode_pairs(df: DataFrame, column: str, value_name: str, value_type: str,
     """
     keep = df.columns if keep is None else keep
     exploded = df.select(*keep, F.explode(F.split(F.col(column), ",", -1)).alias("_p"))
-    piece = fail_if(~F.col("_p").contains(":"), F.col("_p"), f"{column} holds a piece without ':'")
-    parts = F.split(piece, ":", -1)
-    raw = F.element_at(parts, 2)
+    key, raw = pair_key_value(F.col("_p"), column)
     value = to_long(raw) if value_type == "bigint" else to_double(raw)
-    return exploded.select(
-        *keep, F.element_at(parts, 1).alias("conversion_type"), value.alias(value_name)
-    )
+    return exploded.select(*keep, key.alias("conversion_type"), value.alias(value_name))
+
+
+def pair_key_value(piece: Column, column: str) -> tuple[Column, Column]:
+    """Key and raw value text of one ``key:value`` piece; a piece without ':' fails the load."""
+    checked = fail_if(~piece.contains(":"), piece, f"{column} holds a piece without ':'")
+    parts = F.split(checked, ":", -1)
+    return F.element_at(parts, 1), F.element_at(parts, 2)

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adspark.functions.columns import month_label, safe_divide
-from adspark.operators.explode import action_elements, element_total
+from adspark.functions.columns import month_label, safe_divide, to_double, to_long
+from adspark.operators.explode import action_elements, element_total, pair_key_value
 from adspark.plans import entities, facts
 from adspark.plans.registry import FACTS
 from adspark.plans.specs import FactSpec
@@ -426,6 +426,33 @@ def pair_summary(counts: DataFrame, values: DataFrame, by: list[str]) -> DataFra
     sums = stacked.groupBy(*by).agg(F.sum("_n").alias("conversions"), F.sum("_v").alias("conversion_value"))
     return sums.withColumn("value_per_conversion", safe_divide("conversion_value", "conversions"))
 
+
+def pair_summary_from_rows(
+    rows: DataFrame, by: list[str], counts: str = "conversions", values: str = "conversion_values"
+) -> DataFrame:
+    """:func:`pair_summary` from replayed landing rows: both pair columns in one explode.
+
+    The pieces of both columns are tagged and exploded together, so the
+    landing rows are read and replayed once for both totals.
+    """
+    piece_type = "array<struct<_p:string,_k:string>>"
+
+    def tagged(column: str, kind: str) -> Column:
+        pieces = F.transform(F.split(F.col(column), ",", -1), lambda p: F.struct(p.alias("_p"), F.lit(kind).alias("_k")))
+        return F.coalesce(pieces, F.array().cast(piece_type))
+
+    exploded = rows.select(*by, F.explode(F.concat(tagged(counts, "n"), tagged(values, "v"))).alias("_e"))
+    key, raw = pair_key_value(F.col("_e._p"), f"{counts} or {values}")
+    is_count = F.col("_e._k") == "n"
+    typed = exploded.select(
+        *by,
+        key.alias("conversion_type"),
+        F.when(is_count, to_long(raw)).alias("_n"),
+        F.when(~is_count, to_double(raw)).alias("_v"),
+    )
+    sums = typed.groupBy(*by, "conversion_type").agg(F.sum("_n").alias("conversions"), F.sum("_v").alias("conversion_value"))
+    return sums.withColumn("value_per_conversion", safe_divide("conversion_value", "conversions"))
+
 # Query functions over a landing folder, with the documented defaults.
 
 def _mcr(spark: SparkSession, base: str) -> DataFrame:
@@ -552,8 +579,11 @@ def device_report_kpis_by_account_query(spark: SparkSession, base: str) -> DataF
 
 
 def region_conversion_summary_query(spark: SparkSession, base: str) -> DataFrame:
-    return pair_summary(
-        facts.region_report_conversions(spark, base),
-        facts.region_report_conversion_values(spark, base),
-        ["region", "conversion_type"],
-    )
+    rows = _replayed(spark, base, ["region_report_conversions", "region_report_conversion_values"])
+    if rows is None:
+        return pair_summary(
+            facts.region_report_conversions(spark, base),
+            facts.region_report_conversion_values(spark, base),
+            ["region", "conversion_type"],
+        )
+    return pair_summary_from_rows(rows, ["region"])
