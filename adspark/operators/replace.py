@@ -28,10 +28,8 @@ def batch_scope(batch: DataFrame, account: str, date: str = "date", run: str | N
     whatever their account. With ``run=None`` the frame is a single batch.
     """
     if run is None:
-        accounts = batch.where(F.col(account).isNotNull())
-        lo = batch.agg(F.min(date)).scalar()
-        hi = batch.agg(F.max(date)).scalar()
-        return accounts.select(account).distinct().select(account, lo.alias("lo"), hi.alias("hi"))
+        one = batch.withColumn("_batch", F.lit(0))
+        return batch_scope(one, account, date, "_batch").drop("_batch")
     # One aggregation per (batch, account), NULL accounts included, so the
     # batch bounds cover every row; the window then runs over at most one
     # row per account of a batch, never over landing rows.
