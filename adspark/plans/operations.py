@@ -20,6 +20,8 @@ from adspark.operators.replace import batch_scope
 from adspark.plans import entities, facts, reports
 from adspark.plans.facts import SCOPE_ACCOUNT
 from adspark.plans.registry import FACTS
+from adspark.session import scratch_dir
+from adspark.sources.sinks import append_rows, overwrite_table, read_target
 from adspark.sources.tables import empty, read_landing
 
 BATCH_ROW_COLUMNS = ["_time_extracted", "ad_id", "date_start", "account_id"]
@@ -164,3 +166,26 @@ def join_campaign_account_query(spark: SparkSession, base: str) -> DataFrame:
 def current_rows_query(spark: SparkSession, base: str) -> DataFrame:
     """The current version of every creative in the versioned creative history."""
     return entities.creative_history(spark, base).where("is_current")
+
+
+def append_rows_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed ad insights row, typed, appended to a new date-partitioned table and read back.
+
+    The table is created by the append in a new folder under the session's
+    checkpoint folder; reading it back with the declared schema restores the
+    partition column's type.
+    """
+    rows = typed_projection_query(spark, base)
+    target = f"{scratch_dir(spark, 'append-ad-rows')}/typed_ad_rows"
+    append_rows(rows, target, partition_by=["date"])
+    out = read_target(spark, target, rows.schema)
+    return empty(spark, rows.schema) if out is None else out
+
+
+def replace_table_query(spark: SparkSession, base: str) -> DataFrame:
+    """The ad report written as a table, with its column descriptions, and read back."""
+    report = reports.report_ad(spark, base)
+    target = f"{scratch_dir(spark, 'replace-report')}/ad_report"
+    overwrite_table(report, target)
+    out = read_target(spark, target, report.schema)
+    return empty(spark, report.schema) if out is None else out

@@ -50,3 +50,6 @@ QUERIES = {
 SQL_OF = {name: name for name in QUERIES}
 STREAMS = {"stream_fact_load": (loads.stream_fact_load_query, "ad_report"),
            "stream_entity_load": (loads.stream_entity_load_query, "custom_conversions_history")}
+# Sinks write a table and read it back; the result equals the query they write.
+SINKS = {"append_rows": (operations.append_rows_query, "typed_projection"),
+         "replace_table": (operations.replace_table_query, "report_ad")}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from catalog import QUERIES, STREAMS
+from catalog import QUERIES, SINKS, STREAMS
 from oracle import compare, duck
 
 from adspark.plans.sql import available, reference_sql
@@ -38,3 +38,11 @@ def test_stream_ends_in_batch_result(spark, dataset, name):
     fn, sql = STREAMS[name]
     missing, extra = compare(fn(spark, base), con, reference_sql(sql))
     assert not missing and not extra, (missing[:3], extra[:3])
+
+
+@pytest.mark.parametrize("name", sorted(SINKS))
+def test_sink_reads_back_what_it_wrote(spark, dataset, name):
+    base, con = dataset
+    fn, sql = SINKS[name]
+    missing, extra = compare(fn(spark, base), con, reference_sql(sql))
+    assert not missing and not extra, (missing[:3], extra[:3])
