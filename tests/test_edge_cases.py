@@ -15,6 +15,7 @@ from adspark.plans.creatives import creative_utm
 from adspark.plans.entities import load_close_only, load_entity
 from adspark.plans.facts import load_fact
 from adspark.plans.registry import ENTITIES, FACTS
+from adspark.operators.explode import element_total, explode_actions
 from adspark.plans.reports import join_creative_images
 
 T0 = datetime(2026, 4, 2, 2, 0, 0, tzinfo=timezone.utc)
@@ -264,3 +265,23 @@ def test_image_without_hash_part_matches_no_creative(spark):
     creatives = spark.createDataFrame([("c1", "abc"), ("c2", None), ("c3", "")], "id string, image_hash string")
     got = {r.id: r.image_permalink_url for r in join_creative_images(creatives, images).collect()}
     assert got == {"c1": "https://img/abc", "c2": None, "c3": None}
+
+
+def test_element_totals_equal_summing_the_exploded_rows(spark):
+    # Made-up action arrays: bare numbers, untyped objects, unparseable and missing values.
+    texts = [
+        '[{"action_type":"purchase","value":"2.5"},{"action_type":"purchase","value":"1"},7]',
+        '[{"action_type":"purchase","value":"x"},{"action_type":"link_click","value":"3","7d_click":"1e1"}]',
+        '[{"value":"9"},{"action_type":"purchase"}]',
+        "[]",
+        "not json",
+        None,
+        '{"action_type":"purchase","value":"4"}',
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, actions string")
+    exploded = explode_actions(df, "actions", keep=["i"])
+    for field, measure, event in [("value", "value", "purchase"), ("7d_click", "_7_d_click", None), ("value", "value", None)]:
+        rows = exploded if event is None else exploded.where(F.col("action_type") == event)
+        want = {r.i: r.total for r in rows.groupBy("i").agg(F.sum(measure).alias("total")).collect()}
+        got = {r.i: r.total for r in df.select("i", element_total("actions", field, event).alias("total")).collect()}
+        assert {i: t for i, t in got.items() if t is not None} == {i: t for i, t in want.items() if t is not None}
