@@ -151,8 +151,11 @@ def batch_bounds(runs: DataFrame) -> DataFrame:
 
 
 def latest_batch(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Every row of the newest batch, found as the stamps at or after its first stamp."""
+    """Every row of the newest batch, found as the stamps at or after its first stamp.
+
+    The first stamp is taken in one pass over the bucket summary: the bucket
+    with the highest run id and, within it, the lowest first stamp.
+    """
     runs = bucket_runs(df, ts, gap_seconds)
-    last_run = runs.agg(F.max("run_id")).scalar()
-    cutoff = runs.where(F.col("run_id") == last_run).agg(F.min("lo_us")).scalar()
+    cutoff = runs.agg(F.max_by("lo_us", F.struct(F.col("run_id"), -F.col("lo_us")))).scalar()
     return df.where(F.unix_micros(F.col(ts)) >= cutoff)

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from adspark.operators.batches import assign_batches, extraction_gaps
+from adspark.operators.batches import assign_batches, extraction_gaps, latest_batch
 from adspark.operators.replace import replace_range
 from adspark.plans.facts import batch_rows, load_fact
 from adspark.plans.registry import FACTS
@@ -56,6 +56,22 @@ def test_bucketed_batches_equal_the_plain_definition(spark, gaps, shuffle):
 
 
 
+
+@SLOW
+@given(gaps=gaps, shuffle=st.randoms())
+def test_latest_batch_is_the_highest_plain_run(spark, gaps, shuffle):
+    base = int(T0.timestamp() * 1_000_000)
+    stamps, t = [], base
+    for g in gaps:
+        t += g
+        stamps.append(t)
+    shuffle.shuffle(stamps)
+    rows = [(i, T0 + timedelta(microseconds=s - base)) for i, s in enumerate(stamps)]
+    df = spark.createDataFrame(rows, "i int, _time_extracted timestamp")
+    runs = plain_runs(stamps)
+    want = sorted(i for i, r in enumerate(runs) if r == max(runs))
+    assert sorted(r.i for r in latest_batch(df).collect()) == want
+
 stamp_steps = st.lists(
     st.one_of(
         st.just(0),
