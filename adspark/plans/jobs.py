@@ -43,7 +43,8 @@ def next_fact_state(target: DataFrame | None, landing: DataFrame, name: str) ->
     spec = FACTS[name]
     rows = batch_rows(latest_batch(landing), spec)
     scope = batch_scope(rows, SCOPE_ACCOUNT, "date")
-    lo, hi = rows.agg(F.min("date")).scalar(), rows.agg(F.max("date")).scalar()
+    bounds = rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     new_rows = shape(rows, spec)
     touched = landing.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("date"))
     if target is None:
