@@ -81,11 +81,12 @@ def apply_fact_trigger(batch: DataFrame, epoch_id: int, name: str, state: str, t
         return
     rows = batch_rows(redo, spec, runs)
     new = shape(rows, spec)
-    lo = rows.agg(F.min("date")).scalar()
-    hi = rows.agg(F.max("date")).scalar()
+    new_span = rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    lo, hi = new_span["lo"], new_span["hi"]
     old_rows = current.where(F.col("run_id") >= first_touched)
-    lo_all = F.least(lo, F.coalesce(old_rows.agg(F.min("date")).scalar(), lo))
-    hi_all = F.greatest(hi, F.coalesce(old_rows.agg(F.max("date")).scalar(), hi))
+    old_span = old_rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    lo_all = F.least(lo, F.coalesce(old_span["lo"], lo))
+    hi_all = F.greatest(hi, F.coalesce(old_span["hi"], hi))
     touched = spark.range(1).select(F.explode(F.sequence(lo_all, hi_all)).alias("date"))
     part = current.join(touched, "date", "left_semi").where(F.col("run_id") < first_touched)
     content = replay_onto(part, new, "account_id", "date", "run_id")
