@@ -300,13 +300,14 @@ def ad_report_rows(inputs: AdReportInputs, config: ReportConfig) -> DataFrame:
 def freshness(fact: DataFrame, tz: str) -> dict[str, Column]:
     """Latest load time in zone ``tz`` and latest data date, over the whole fact.
 
-    Both are scalar subqueries: one small aggregate each, attached as
-    constants rather than joined.
+    Both come from one scalar subquery, a single small aggregate attached
+    as constants rather than joined.
     """
-    synced = fact.agg(F.max("_loaded_at")).scalar() if "_loaded_at" in fact.columns else F.lit(None).cast("timestamp")
+    loaded = F.col("_loaded_at") if "_loaded_at" in fact.columns else F.lit(None).cast("timestamp")
+    latest = fact.agg(F.struct(F.max(loaded).alias("synced"), F.max("date").alias("date"))).scalar()
     return {
-        "last_synced_at": local_datetime(synced, tz),
-        "last_data_date": fact.agg(F.max("date")).scalar(),
+        "last_synced_at": local_datetime(latest["synced"], tz),
+        "last_data_date": latest["date"],
     }
 
 
