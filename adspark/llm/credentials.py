@@ -114,17 +114,17 @@ def redacted(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Overlapping spans are replaced once. n_chars, where there is such a column, is the new length.
     """
-    found = find_secrets(docs, scope).filter(F.size("spans") > 0).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.first("spans").alias("spans"))
+    found = find_secrets(docs, scope).filter(F.size("spans") > 0).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.first("spans").alias("__spans"))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
     text = F.expr("""
-        array_join(transform(sequence(0, size(spans)), i ->
-            substring(text, coalesce(array_max(transform(slice(spans, 1, i), s -> s.end)), 0) + 1,
-                greatest(0, if(i = size(spans), length(text), spans[i].start) - coalesce(array_max(transform(slice(spans, 1, i), s -> s.end)), 0)))
-            || if(i = size(spans) or spans[i].start < coalesce(array_max(transform(slice(spans, 1, i), s -> s.end)), 0), '', '<' || spans[i].kind || '>')), '')
+        array_join(transform(sequence(0, size(__spans)), i ->
+            substring(text, coalesce(array_max(transform(slice(__spans, 1, i), s -> s.end)), 0) + 1,
+                greatest(0, if(i = size(__spans), length(text), __spans[i].start) - coalesce(array_max(transform(slice(__spans, 1, i), s -> s.end)), 0)))
+            || if(i = size(__spans) or __spans[i].start < coalesce(array_max(transform(slice(__spans, 1, i), s -> s.end)), 0), '', '<' || __spans[i].kind || '>')), '')
     """)
-    out = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text))
+    out = joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+        out = out.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
 
 

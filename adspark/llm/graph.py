@@ -23,10 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     state = saved(pairs.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("up"), F.lit(True).alias("moved")))
     while not state.filter("moved").isEmpty():
         now = state.select("node", "up")
-        near = pairs.join(now.withColumnsRenamed({"node": "other", "up": "seen"}), "other").groupBy("node").agg(F.min("seen").alias("seen"))
+        near = pairs.join(now.select(F.col("node").alias("other"), F.col("up").alias("seen")), "other").groupBy("node").agg(F.min("seen").alias("seen"))
         offers = now.join(near, "node").select("node", "up", F.least("up", "seen").alias("seen"))
         offers = offers.select("node", "seen").union(offers.select("up", "seen")).groupBy("node").agg(F.min("seen").alias("up"))
-        further = offers.withColumnsRenamed({"node": "up", "up": "top"})
+        further = offers.select(F.col("node").alias("up"), F.col("up").alias("top"))
         new = offers.join(further, "up").select("node", F.col("top").alias("up"))
         state = saved(new.join(now.withColumnRenamed("up", "before"), "node").select("node", "up", (F.col("up") != F.col("before")).alias("moved")))
     return state.select("node", F.col("up").alias("component"))
