@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as an integer metric: optional sign, then digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Text accepted as a decimal metric: digits with an optional fraction and exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Unicode White_Space characters, trimmed from name pieces.
 WHITE_SPACE = (
     "[\\x{9}-\\x{D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
@@ -33,9 +33,10 @@ def to_long(c: str | Column) -> Column:
 
 
 def to_double(c: str | Column) -> Column:
-    """Lenient decimal parse: decimal text (exponent allowed) or NULL."""
+    """Lenient decimal parse: decimal text (exponent allowed) or NULL; a value too large for a double is NULL."""
     c = col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def fail_if(condition: Column, value: Column, message: str) -> Column:
@@ -80,9 +81,10 @@ def concat_hash(*cols: str | Column) -> Column:
 
 
 def json_scalar(c: str | Column, path: str) -> Column:
-    """Scalar at a JSON path, NULL when it is an object or an array."""
+    """Scalar at a JSON path, NULL when it is an object or an array; other text that starts with a brace stays."""
     v = F.get_json_object(col(c), path)
-    return F.when(~(v.startswith("{") | v.startswith("[")), v)
+    nested = v.rlike(r"^\{[\s\S]*\}\z|^\[[\s\S]*\]\z") & F.get_json_object(v, "$").isNotNull()
+    return F.when(~nested, v)
 
 
 def trim_white_space(c: Column) -> Column:

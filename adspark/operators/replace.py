@@ -64,15 +64,20 @@ def replace_range(target: DataFrame, batch: DataFrame, account: str, date: str =
     return survivors.unionByName(batch.select(*target.columns))
 
 
-def replay_cover(rows: DataFrame, account: str, date: str = "date", run: str = "run_id") -> DataFrame:
+def replay_cover(
+    rows: DataFrame, account: str, date: str = "date", run: str = "run_id", held: DataFrame | None = None
+) -> DataFrame:
     """Newest batch covering each (account, date): columns account, date, _cover.
 
-    Each batch's scope is expanded to one row per account and day of its
-    range, then reduced by ``max``. The expansion is bounded by accounts x
-    days per batch and is aggregated map-side before the shuffle.
+    Each batch's scope is expanded to the dates of its range on which the
+    account has rows at all, here or in ``held``, then reduced by ``max``. A
+    stray far date widens a range but adds no more than itself.
     """
     scope = batch_scope(rows, account, date, run)
-    days = scope.select(account, run, F.explode(F.sequence("lo", "hi")).alias(date))
+    keys = rows.select(account, date)
+    dates = (keys if held is None else keys.union(held.select(account, date))).groupBy(account).agg(F.collect_set(date).alias("_dates"))
+    within = F.filter("_dates", lambda d: d.between(F.col("lo"), F.col("hi")))
+    days = scope.join(dates, account).select(account, run, F.explode(within).alias(date))
     return days.groupBy(account, date).agg(F.max(run).alias("_cover"))
 
 
@@ -91,7 +96,7 @@ def replay_onto(
     Target rows are kept where no new batch covers them; new rows where their
     own batch is the newest to cover them. Both sides carry ``run``.
     """
-    cover = replay_cover(rows, account, date, run)
+    cover = replay_cover(rows, account, date, run, held=target)
     both = target.select(*rows.columns).unionByName(rows)
     joined = both.join(cover, [account, date], "left")
     return joined.where(F.col("_cover").isNull() | (F.col(run) >= F.col("_cover"))).drop("_cover")

@@ -19,14 +19,17 @@ that survive.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adspark.functions.columns import parse_date, required, row_hash, to_double, to_long
+from adspark.functions.columns import fail_if, parse_date, required, row_hash, to_double, to_long
 from adspark.operators.batches import assign_batches
 from adspark.operators.explode import explode_actions, explode_pairs
-from adspark.operators.replace import batch_scope, replay_onto, replay_survivors, rows_in_scope
+from adspark.operators.replace import batch_scope, replay_survivors, rows_in_scope
 from adspark.plans.registry import FACTS
 from adspark.plans.specs import ACTION_COLUMNS, OPTIONAL_SOURCE_COLUMNS, FactSpec
 from adspark.sources.tables import empty, ensure_columns, read_landing
@@ -48,16 +51,41 @@ def landing_columns(spec: FactSpec) -> list[str]:
     return names
 
 
-def batch_rows(landing: DataFrame, spec: FactSpec, runs: DataFrame | None = None) -> DataFrame:
-    """Landing rows with ``run_id``, the parsed ``date`` and the scope account."""
+def read_feed(spark: SparkSession, base: str, spec: FactSpec) -> DataFrame | None:
+    """The landed rows of the spec's feed, or None when its landing table is missing."""
+    landing = read_landing(spark, base, spec.landing)
+    if landing is None or spec.feed is None:
+        return landing
+    return landing.where(F.col("breakdown") == spec.feed).withColumnRenamed("breakdown_value", spec.feed_column)
+
+
+def invalid(spec: FactSpec) -> Column:
+    """Whether a batch row breaks the spec: a required value is missing, or a pair has no colon."""
+    missing = [_value(c, spec, F.current_timestamp()).isNull() for c in spec.required if c != "date"]
+    if "date" in spec.required:
+        missing.append(F.col("date_start").isNull())
+    if spec.shape == "pairs":
+        missing.append(F.coalesce(F.exists(F.split(spec.source_column, ",", -1), lambda p: ~p.contains(":")), F.lit(False)))
+    return reduce(or_, missing, F.lit(False))
+
+
+def batch_rows(landing: DataFrame, spec: FactSpec, runs: DataFrame | None = None, checked: list[FactSpec] | None = None) -> DataFrame:
+    """Landing rows with ``run_id``, the parsed ``date`` and the scope account.
+
+    A row that breaks the spec, or any of ``checked``, fails the load, also
+    when a later batch replaces it.
+    """
     optional = {c: "string" for c in (*OPTIONAL_SOURCE_COLUMNS, *landing_columns(spec))}
     df = ensure_columns(landing, optional)
     df = assign_batches(df, runs=runs)
     scope = F.col("account_id") if spec.scope_as_text else to_long("account_id")
-    return df.withColumn("date", parse_date("date_start")).withColumn(SCOPE_ACCOUNT, scope)
+    date = parse_date("date_start")
+    for s in checked or [spec]:
+        date = fail_if(invalid(s), date, f"{s.name}: a required value is NULL or a pair has no ':'")
+    return df.withColumn("date", date).withColumn(SCOPE_ACCOUNT, scope)
 
 
-def _column(name: str, spec: FactSpec, loaded_at: Column) -> Column:
+def _value(name: str, spec: FactSpec, loaded_at: Column) -> Column:
     if name == "account_id":
         c = to_long("account_id") if spec.account_type == "bigint" else F.col("account_id")
     elif name in LONG_METRICS:
@@ -73,6 +101,11 @@ def _column(name: str, spec: FactSpec, loaded_at: Column) -> Column:
         c = row_hash(*texts)
     else:
         c = F.col(name)
+    return c
+
+
+def _column(name: str, spec: FactSpec, loaded_at: Column) -> Column:
+    c = _value(name, spec, loaded_at)
     if name in spec.required:
         c = required(c, f"{spec.name}.{name}")
     return c.alias(name)
@@ -106,7 +139,7 @@ def replayed_rows(landing: DataFrame, specs: list[FactSpec]) -> DataFrame:
     fact is then ``shape(rows, spec)``.
     """
     optional = {c: "string" for spec in specs for c in (*OPTIONAL_SOURCE_COLUMNS, *landing_columns(spec))}
-    rows = batch_rows(ensure_columns(landing, optional), specs[0])
+    rows = batch_rows(ensure_columns(landing, optional), specs[0], checked=specs)
     return replay_survivors(rows, SCOPE_ACCOUNT, "date", "run_id")
 
 
@@ -114,22 +147,6 @@ def typed(spec: FactSpec, names: list[str]) -> list[Column]:
     """The spec's typed output columns ``names``, computed from batch rows."""
     return [_column(n, spec, F.current_timestamp()) for n in names]
 
-def apply_batches(
-    target: DataFrame, landing: DataFrame, spec: FactSpec, after_run: int, loaded_at: Column | None = None
-) -> DataFrame:
-    """Apply the batches numbered above ``after_run`` to an existing target.
-
-    Needs a metric spec that keeps ``run_id``: its output rows are the batch
-    rows one for one, so their typed ``account_id`` is the scope account.
-    Used by the incremental and streaming loads.
-    """
-    if spec.shape != "metrics" or "run_id" not in spec.columns:
-        raise ValueError(f"{spec.name} keeps no run_id, so batches cannot be applied incrementally")
-    rows = batch_rows(landing, spec).where(F.col("run_id") > after_run)
-    new = shape(rows, spec, loaded_at)
-    return replay_onto(target, new, "account_id", "date", "run_id")
-
-
 
 def newest_batch_changes(landing: DataFrame, spec: FactSpec) -> DataFrame:
     """What applying the newest batch to the state left by all earlier ones does.
@@ -155,7 +172,7 @@ def newest_batch_changes(landing: DataFrame, spec: FactSpec) -> DataFrame:
 def fact_query(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Load fact ``name`` from its landing table under ``base``; empty if the table is missing."""
     spec = FACTS[name]
-    landing = read_landing(spark, base, spec.landing)
+    landing = read_feed(spark, base, spec)
     if landing is None:
         return empty(spark, spec.schema())
     return load_fact(landing, spec)

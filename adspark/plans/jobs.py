@@ -4,71 +4,80 @@ Each job is what one scheduled run does: a missing landing table makes it a
 no-op, an absent target is created with its typed schema, and the write
 replaces only what the run restates.
 
-* ``run_fact_load`` applies the newest extraction batch: target rows dated
-  within the batch's date range for the batch's accounts are replaced by the
-  batch's rows, rewriting only those date partitions.
+* ``run_fact_load`` applies every extraction batch landed since the last run,
+  oldest first: target rows dated within a batch's date range for its accounts
+  are replaced by its rows, rewriting only those date partitions.
 * ``run_entity_load`` upserts the newest snapshot per id (overwrite
-  entities) or merges the newest run's snapshots as versions (versioned
-  entities). The landing table is dropped afterwards only when the spec
-  asks for it and the caller allows it.
+  entities) or rebuilds the histories from all landed snapshots (versioned
+  entities), so snapshots that arrive late change every version they touch.
 * ``run_report`` replaces a report table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.operators.batches import latest_batch
-from adspark.operators.latest import latest_per_key
-from adspark.operators.merge import merge_upsert, scd2_merge
-from adspark.operators.replace import batch_scope
+from adspark.operators.batches import bucket_runs
+from adspark.operators.merge import merge_upsert
+from adspark.operators.replace import replay_cover, replay_survivors
 from adspark.plans import entities
-from adspark.plans.facts import SCOPE_ACCOUNT, batch_rows, shape
+from adspark.plans.facts import SCOPE_ACCOUNT, batch_rows, load_fact, read_feed, shape
 from adspark.plans.registry import ENTITIES, FACTS
-from adspark.sources.sinks import overwrite_table, read_target, replace_partitions
-from adspark.sources.tables import read_landing
+from adspark.plans.specs import FactSpec
+from adspark.sources.sinks import append_rows, overwrite_table, read_target, replace_partitions, staged
+from adspark.sources.tables import guarded_scan, read_landing
 
 
-def _target_scope_account(target: DataFrame, scope_as_text: bool) -> F.Column:
-    return target["account_id"].cast("string") if scope_as_text else target["account_id"].cast("bigint")
+def _target_scope_account(spec: FactSpec) -> Column:
+    return F.col("account_id").cast("string" if spec.scope_as_text else "bigint")
 
 
-def next_fact_state(target: DataFrame | None, landing: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """New content of the date partitions the newest batch restates, and those dates.
+def next_fact_state(target: DataFrame, landing: DataFrame, spec: FactSpec, runs: DataFrame, first: Row) -> tuple[DataFrame, DataFrame]:
+    """New content of the dates that the batches from ``first`` (run_id, lo_us) on restate, and those dates.
 
-    The scope is taken from the unexploded batch rows, so a restated row
-    with no actions still clears the older action rows of its account-day.
+    ``runs`` numbers the batches of the whole landing table, so every row gets
+    the run_id a full replay gives it. Scopes come from the unexploded rows,
+    so a restated row with no actions still clears older action rows.
     """
-    spec = FACTS[name]
-    rows = batch_rows(latest_batch(landing), spec)
-    scope = batch_scope(rows, SCOPE_ACCOUNT, "date")
-    bounds = rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    new_rows = shape(rows, spec)
-    touched = landing.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("date"))
-    if target is None:
-        return new_rows, touched
-    in_range = target.where(F.col("date").between(lo, hi)).withColumn(
-        SCOPE_ACCOUNT, _target_scope_account(target, spec.scope_as_text)
-    )
-    s = scope.select(F.col(SCOPE_ACCOUNT).alias("_acct"))
-    survivors = in_range.join(s, in_range[SCOPE_ACCOUNT] == s["_acct"], "left_anti").drop(SCOPE_ACCOUNT)
-    return survivors.unionByName(new_rows.select(*target.columns)), touched
+    late = landing.where(F.col("_time_extracted") >= F.timestamp_micros(F.lit(first["lo_us"])))
+    rows = batch_rows(late, spec, runs)
+    held = target.withColumn(SCOPE_ACCOUNT, _target_scope_account(spec))
+    if "run_id" in spec.columns:
+        held = held.where(F.col("run_id") < first["run_id"])
+    cover = replay_cover(rows, SCOPE_ACCOUNT, held=held)
+    touched = staged(cover.select("date").union(rows.select("date")).distinct())
+    survivors = held.join(touched, "date", "left_semi").join(cover, [SCOPE_ACCOUNT, "date"], "left_anti")
+    new = shape(replay_survivors(rows, SCOPE_ACCOUNT), spec)
+    return survivors.select(*spec.columns).unionByName(new), touched
 
 
 def run_fact_load(spark: SparkSession, landing_base: str, target_path: str, name: str) -> bool:
-    """Apply the newest batch of fact ``name``'s landing table to the target table.
+    """Apply to the target table every batch of fact ``name`` that landed since the last run.
 
-    Returns False, changing nothing, when the landing table is missing.
+    The stamp up to which batches are applied is kept beside the table, in
+    ``<target>.applied``, and written last, so a run that fails halfway is
+    simply repeated. Without it the table is built from all batches. Returns
+    False, changing nothing, when the landing table is missing.
     """
     spec = FACTS[name]
-    landing = read_landing(spark, landing_base, spec.landing)
+    landing = read_feed(spark, landing_base, spec)
     if landing is None:
         return False
-    target = read_target(spark, target_path, spec.schema())
-    content, touched = next_fact_state(target, landing, name)
-    replace_partitions(spark, content, target_path, spec.schema(), touched)
+    log = f"{target_path.rstrip('/')}.applied"
+    applied, target = guarded_scan(spark, log), read_target(spark, target_path, spec.schema())
+    runs = staged(bucket_runs(landing))
+    done = None if applied is None or target is None else applied.agg(F.max("stamp_us")).first()[0]
+    batches = runs.groupBy("run_id").agg(F.min("lo_us").alias("lo_us"), F.max("hi_us").alias("hi_us"))
+    if done is None:
+        overwrite_table(load_fact(landing, spec), target_path, ["date"])
+    else:
+        first = batches.where(F.col("hi_us") > done).orderBy("run_id").first()
+        if first is None:
+            return True
+        content, touched = next_fact_state(target, landing, spec, runs, first)
+        replace_partitions(spark, content, target_path, spec.schema(), touched)
+    append_rows(batches.agg(F.max("hi_us").alias("stamp_us")), log)
     return True
 
 
@@ -84,16 +93,7 @@ def run_entity_load(spark: SparkSession, landing_base: str, target_path: str, na
         source = entities.load_overwrite(landing, spec)
         state = source if target is None else merge_upsert(target, source, [spec.key])
     else:
-        rows = entities.versioned_rows(latest_batch(landing), spec)
-        newest = latest_per_key(rows, ["_key"], [F.col("_time_extracted").desc(), F.col("_row_id").desc()])
-        source = newest.select(
-            *[F.col("_values")[c].alias(c) for c in spec.output_names()],
-            F.col("_time_extracted").alias("effective_from"),
-            F.lit(None).cast("timestamp").alias("effective_to"),
-            F.lit(True).alias("is_current"),
-            "_row_id",
-        )
-        state = source if target is None else scd2_merge(target, source, spec.key, "_row_id")
+        state = entities.load_entity(landing, spec)
     overwrite_table(state.select(*schema.fieldNames()), target_path)
     return True
 

@@ -7,6 +7,8 @@ shapes rather than written out one by one.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from adspark.plans.specs import ACTION_COLUMNS, EntitySpec, FactSpec
 
 JSON_COLUMNS = ("actions", "action_values", "conversions", "conversion_values")
@@ -22,9 +24,13 @@ def _ad_breakdown_feed(
     synced: bool = True,
     account_type: str = "bigint",
     json_columns: tuple[str, ...] = JSON_COLUMNS,
-    pair_columns: tuple[str, ...] = (),
+    pair_columns: tuple[tuple[str, str], ...] = (),
+    feed: str | None = None,
 ) -> list[FactSpec]:
-    """Specs of an ad-level feed broken down by one column, carrying tenant."""
+    """Specs of an ad-level feed broken down by one column, carrying tenant.
+
+    ``feed`` selects the rows of one feed from a landing table that several share.
+    """
     text = account_type == "string"
     head = ("ad_id", "date", "_row_id") + (("_synced",) if synced else ()) + ("account_id",)
     specs = [
@@ -63,7 +69,7 @@ def _ad_breakdown_feed(
                 scope_as_text=text,
             )
         )
-    return specs
+    return [replace(s, feed=feed, feed_column=breakdown if feed else None) for s in specs]
 
 
 def _ad_feed() -> list[FactSpec]:
@@ -150,12 +156,12 @@ def _account_platform_feed(period: str, landing: str, account_type: str) -> list
 def _build_facts() -> dict[str, FactSpec]:
     specs: list[FactSpec] = []
     specs += _ad_feed()
-    specs += _ad_breakdown_feed("age_report", "insights_age", "age")
+    specs += _ad_breakdown_feed("age_report", "insights_breakdown", "age", feed="age")
     specs += _ad_breakdown_feed("device_report", "insights_device", "device_platform")
-    specs += _ad_breakdown_feed("dma_report", "insights_dma", "dma", synced=False)
-    specs += _ad_breakdown_feed("gender_report", "insights_gender", "gender")
+    specs += _ad_breakdown_feed("dma_report", "insights_breakdown", "dma", synced=False, feed="dma")
+    specs += _ad_breakdown_feed("gender_report", "insights_breakdown", "gender", feed="gender")
     specs += _campaign_month_feed()
-    specs += _ad_breakdown_feed("platform_report", "insights_platform", "publisher_platform", account_type="string")
+    specs += _ad_breakdown_feed("platform_report", "insights_breakdown", "publisher_platform", account_type="string", feed="platform")
     specs += _ad_breakdown_feed(
         "region_report",
         "insights_region",
@@ -177,7 +183,7 @@ def _build_facts() -> dict[str, FactSpec]:
         ("region", "region"),
     ):
         specs += _ad_breakdown_feed(
-            f"monthly_{breakdown}_report", f"insights_{breakdown}_month", column, json_columns=("actions",)
+            f"monthly_{breakdown}_report", "insights_breakdown_month", column, json_columns=("actions",), feed=breakdown
         )
     return {s.name: s for s in specs}
 

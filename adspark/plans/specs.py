@@ -47,7 +47,9 @@ class FactSpec:
     ``account_type`` is the output type of ``account_id``; the batch scope
     compares parsed integer ids when ``scope_as_text`` is false, else the
     landed text. ``hash_fields`` name the landed texts hashed into
-    ``_row_id``; ``required`` output columns fail the load when NULL.
+    ``_row_id``; ``required`` output columns fail the load when NULL. Where
+    several feeds share a landing table, ``feed`` is this one's value of its
+    ``breakdown`` column, and ``feed_column`` names its ``breakdown_value``.
     """
 
     name: str
@@ -59,6 +61,8 @@ class FactSpec:
     account_type: str = "bigint"
     scope_as_text: bool = False
     required: tuple[str, ...] = ()
+    feed: str | None = None
+    feed_column: str | None = None
 
     def column_type(self, name: str) -> str:
         if name == "account_id":

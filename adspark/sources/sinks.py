@@ -52,19 +52,18 @@ def replace_partitions(
 ) -> None:
     """Replace the ``column`` partitions listed in ``touched`` with the rows of ``df``.
 
-    ``df`` holds the complete new content of those partitions. Partitions
-    it leaves empty cannot be removed by a dynamic overwrite; in that case
-    the table is rewritten whole from its untouched partitions plus ``df``.
+    ``df`` holds the complete new content of those partitions. A dynamic
+    overwrite leaves partitions alone that get no row, so those that end up
+    empty are overwritten one by one with an empty file.
     """
     new_state = staged(df)
     emptied = touched.join(new_state.select(column).distinct(), column, "left_anti")
     current = read_target(spark, path, schema)
-    if current is not None and current.join(emptied, column, "left_semi").limit(1).count() > 0:
-        keep = current.join(touched, column, "left_anti")
-        overwrite_table(keep.unionByName(new_state.select(*schema.fieldNames())), path, [column])
-        return
+    gone = [] if current is None else current.join(emptied, column, "left_semi").select(column).distinct().collect()
+    for row in gone:
+        new_state.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={row[0]}")
     (
-        new_state.write.mode("overwrite")
+        new_state.repartition(column, F.pmod(F.hash(*new_state.columns), F.lit(4))).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

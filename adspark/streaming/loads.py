@@ -87,7 +87,8 @@ def apply_fact_trigger(batch: DataFrame, epoch_id: int, name: str, state: str, t
     old_span = old_rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     lo_all = F.least(lo, F.coalesce(old_span["lo"], lo))
     hi_all = F.greatest(hi, F.coalesce(old_span["hi"], hi))
-    touched = spark.range(1).select(F.explode(F.sequence(lo_all, hi_all)).alias("date"))
+    held = current.where(F.col("date").between(lo_all, hi_all)).select("date")
+    touched = held.union(rows.select("date")).distinct()
     part = current.join(touched, "date", "left_semi").where(F.col("run_id") < first_touched)
     content = replay_onto(part, new, "account_id", "date", "run_id")
     replace_partitions(spark, content.select(*spec.columns), target, spec.schema(), touched)

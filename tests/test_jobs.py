@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from oracle import compare, duck
 
 from adspark.operators.batches import assign_batches
@@ -13,7 +16,7 @@ from adspark.plans import entities, facts, jobs, reports
 from adspark.plans.registry import ENTITIES, FACTS
 from adspark.plans.specs import Conversion, Field, RegexFilter
 from adspark.plans.sql import reference_sql
-from adspark.sources.sinks import overwrite_table, read_target
+from adspark.sources.sinks import overwrite_table, read_target, replace_partitions
 from adspark.sources.tables import table_path
 
 
@@ -28,7 +31,7 @@ def _split_landing(spark, data_dir, scratch, table):
     return early, whole
 
 
-def test_fact_job_applies_the_newest_batch_and_is_repeatable(spark, data_dir, scratch):
+def test_fact_job_without_a_record_of_applied_batches_applies_all(spark, data_dir, scratch):
     early, whole = _split_landing(spark, data_dir, scratch, "insights_ad")
     target = os.path.join(scratch, "ad_report")
     spec = FACTS["ad_report"]
@@ -37,10 +40,33 @@ def test_fact_job_applies_the_newest_batch_and_is_repeatable(spark, data_dir, sc
     assert jobs.run_fact_load(spark, whole, target, "ad_report")
     got = read_target(spark, target, spec.schema())
     con = duck(os.path.join(data_dir, "sf0.01"))
-    missing, extra = compare(got.drop("run_id"), con, f"SELECT * EXCLUDE (run_id) FROM ({reference_sql('ad_report')})")
+    missing, extra = compare(got, con, reference_sql("ad_report"))
     assert not missing and not extra
 
 
+@pytest.mark.parametrize(("table", "name"), [("insights_ad", "ad_report"), ("insights_device", "device_report_actions")])
+def test_fact_job_applies_every_new_batch_with_its_number(spark, data_dir, scratch, table, name):
+    base = os.path.join(data_dir, "sf0.001")
+    batches = assign_batches(spark.read.parquet(table_path(base, table)), name="_batch")
+    last, target = batches.agg(F.max("_batch")).first()[0], os.path.join(scratch, name)
+    for step, upto in enumerate((last // 3, last - 4, last)):
+        landed = os.path.join(scratch, str(step))
+        batches.where(F.col("_batch") <= upto).drop("_batch").write.parquet(table_path(landed, table))
+        jobs.run_fact_load(spark, landed, target, name)
+    missing, extra = compare(read_target(spark, target, FACTS[name].schema()), duck(base), reference_sql(name))
+    assert not missing and not extra
+
+
+def test_replaced_partitions_may_end_up_empty(spark, scratch):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("date", T.DateType())])
+    rows = spark.createDataFrame([(1, date(2026, 4, 1)), (2, date(2026, 4, 2)), (3, date(2026, 4, 3))], schema)
+    target = os.path.join(scratch, "t")
+    overwrite_table(rows, target, ["date"])
+    touched = rows.select("date").where("date < '2026-04-03'")
+    replace_partitions(spark, rows.where("n = 2"), target, schema, touched)
+    assert sorted(r["n"] for r in read_target(spark, target, schema).collect()) == [2, 3]
+
+
 def test_fact_job_is_a_no_op_without_landing_table(spark, scratch):
     assert not jobs.run_fact_load(spark, os.path.join(scratch, "none"), os.path.join(scratch, "t"), "ad_report")
     assert read_target(spark, os.path.join(scratch, "t"), FACTS["ad_report"].schema()) is None
@@ -58,7 +84,7 @@ def test_action_fact_job_uses_the_unexploded_scope(spark, data_dir, scratch):
     assert not missing and not extra
 
 
-def test_versioned_entity_job_merges_the_newest_run(spark, data_dir, scratch):
+def test_versioned_entity_job_merges_new_runs(spark, data_dir, scratch):
     early, whole = _split_landing(spark, data_dir, scratch, "creative_snapshots")
     spec = ENTITIES["creative_history"]
     target = os.path.join(scratch, "creative_history")
