@@ -13,13 +13,14 @@ import heapq
 import json
 import os
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -200,9 +201,15 @@ def _share(spark: SparkSession, content: bytes) -> str:
     return name
 
 
-@lru_cache(maxsize=2)
+_loaded: dict[tuple[str, str], Coder] = {}
+
+
 def _coder(vocabulary: str, lexicon: str) -> Coder:
-    return Coder(SparkFiles.get(vocabulary), SparkFiles.get(lexicon))
+    """The coder of these files. A worker process keeps only one, since it may serve many jobs."""
+    if (vocabulary, lexicon) not in _loaded:
+        _loaded.clear()
+        _loaded[vocabulary, lexicon] = Coder(SparkFiles.get(vocabulary), SparkFiles.get(lexicon))
+    return _loaded[vocabulary, lexicon]
 
 
 def prepare(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS) -> tuple[str, str]:
@@ -216,10 +223,13 @@ def prepare(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS) -> tupl
 def encode(text: Column, files: tuple[str, str]) -> Column:
     """Array of ids of each text."""
 
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
-        coder = _coder(*files)
-        return pd.Series([np.array(coder.encode(t), np.int32) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def of(texts: pa.Array) -> pa.Array:
+        coder, ids, ends = _coder(*files), array("i"), [0]
+        for text in texts:
+            ids.extend(coder.encode(text.as_py()))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
 
     return of(text)
 
