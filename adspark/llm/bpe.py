@@ -180,7 +180,7 @@ def frequent_words(text: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
                     parts = value.split(" ")
                     words += len(parts)
                     seen.update(parts)
-                if len(seen) > 64 * size:
+                if len(seen) > 16 * size:
                     yield common()
                     seen.clear()
                     words = 0
