@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm.lexicon import Lexicon, compile_lexicon
-from adspark.llm.storage import table
+from adspark.llm.storage import saved, table
 from adspark.session import scratch_dir
 
 #: Splits a text into the runs within which bytes may merge, as byte-level vocabularies of this kind define it.
@@ -165,6 +165,7 @@ def frequent_words(text: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
 
     Each task counts its own rows and passes on the words that make up at least
     one in 16 x ``size`` of them, so a word's count is short by at most that share.
+    The same share of the whole bounds what may reach the driver at any corpus size.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,8 +187,10 @@ def frequent_words(text: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
                     words = 0
         yield common()
 
-    totals = text.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in totals.orderBy(F.desc("n"), "word").limit(size).select("word").collect()]
+    totals = saved(text.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counted = totals.agg(F.sum("n")).first()[0] or 0
+    common = totals.filter(F.col("n") * 16 * size >= counted)
+    return [r["word"] for r in common.orderBy(F.desc("n"), "word").limit(size).select("word").collect()]
 
 
 def _share(spark: SparkSession, content: bytes) -> str:
