@@ -11,7 +11,9 @@ hundred short paragraphs; documents are searched by DataFrame functions alone.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,16 @@ NOTICES = {
     "mpl": ("subject to the terms of the mozilla public license version 2.0", "released under the mozilla public license"),
     "proprietary": ("all rights reserved no part may be reproduced without permission", "proprietary and confidential unauthorized copying is prohibited"),
 }
+#: Names and set phrases that are a notice by themselves, by family. They count only in full and in order, as a part of so few words says little.
+SHORT = {
+    "apache": ("apache license", "apache software license", "apache 2.0", "apache-2.0"),
+    "bsd": ("bsd license", "bsd 2-clause", "bsd 3-clause", "bsd-2-clause", "bsd-3-clause"),
+    "creative-commons": ("creative commons attribution", "creative commons license", "cc by 4.0", "cc by-nc", "cc by-nd", "cc by-sa"),
+    "gpl": ("gnu general public license", "gnu gpl", "gpl license", "gplv2", "gplv3"),
+    "mit": ("mit license",),
+    "mpl": ("mozilla public license", "mpl 2.0", "mpl-2.0"),
+    "proprietary": ("all rights reserved", "proprietary and confidential"),
+}
 #: Paragraphs that share words with notices but are none.
 OTHERS = (
     "he renewed his driving license in the city", "the general public may visit the work on sunday", "students of mit released a new version of the file",
@@ -59,7 +71,7 @@ def train(epochs: int = 300, rate: float = 1.0, decay: float = 1e-3, seed: int =
     rng, classes = np.random.default_rng(seed), (*NOTICES, UNKNOWN)
     filler = sorted({w for text in OTHERS for w in text.split()})
     rows = []
-    for label, texts in [*NOTICES.items(), (UNKNOWN, OTHERS)]:
+    for label, texts in [*((f, NOTICES[f] + SHORT[f]) for f in NOTICES), (UNKNOWN, OTHERS)]:
         for text in texts:
             for turn in range(12):
                 words = [w for w in text.split() if turn == 0 or rng.random() > 0.1]
@@ -93,7 +105,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
 
     ``paragraph`` counts lines from 0, ``score`` is the probability of the
     family, and ``covered`` the largest share of a template's words in the
-    paragraph. Null and empty texts have no notice; repeated rows are each
+    paragraph, 1 where a short form stands there. Null and empty texts have no notice; repeated rows are each
     reported; a null doc_id stays null; an empty table gives an empty result.
     """
     spark, model = docs.sparkSession, model or train()
@@ -116,9 +128,15 @@ def find_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
 
 
 def _covered(words: Column, family: Column) -> Column:
-    """Largest share of the words of one of the family's templates that occur among ``words``."""
+    """Largest share of the words of one of the family's templates that occur among ``words``; 1 with a short form."""
+    return F.coalesce(*(F.when(family == name, _share(words, name)) for name in NOTICES))
+
+
+def _share(words: Column, family: str) -> Column:
     share = lambda text: F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(set(text.split())))))) / len(set(text.split()))
-    return F.coalesce(*(F.when(family == name, F.greatest(*map(share, texts)) if len(texts) > 1 else share(texts[0])) for name, texts in NOTICES.items()))
+    line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    named = reduce(or_, (F.contains(line, F.lit(f" {text} ")) for text in SHORT[family]))
+    return F.when(named, 1.0).otherwise(F.greatest(*map(share, NOTICES[family]), F.lit(0.0)))
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
