@@ -10,6 +10,7 @@ hundred short paragraphs; documents are searched by DataFrame functions alone.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -96,8 +97,17 @@ def train(epochs: int = 300, rate: float = 1.0, decay: float = 1e-3, seed: int =
 
 
 def cue_words() -> list[str]:
-    """Words of which every notice has one; other paragraphs cannot be confirmed and are not scored."""
-    return ["licen[sc]e", "licen[sc]ed", "gpl", "permission", "redistribut(?:e|ion)", "proprietary", "reserved"]
+    """Words of which every paragraph that can be confirmed has at least one.
+
+    Of the n words of a template such a paragraph lacks too few to lack all of
+    its n - needed + 1 longest; a short form must be there as a whole.
+    """
+    cues = {max(text.split(), key=len) for texts in SHORT.values() for text in texts}
+    for text in (text for texts in NOTICES.values() for text in texts):
+        words = sorted(set(text.split()), key=lambda w: (-len(w), w))
+        needed = next(n for n in range(1, len(words) + 1) if n / len(words) >= COVERED)
+        cues.update(words[: len(words) - needed + 1])
+    return sorted(cues)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
@@ -109,10 +119,12 @@ def find_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
     reported; a null doc_id stays null; an empty table gives an empty result.
     """
     spark, model = docs.sparkSession, model or train()
-    cue = r"(?i)\b(?:" + "|".join(cue_words()) + r")\b"
-    lines = docs.filter(F.col("text").rlike(cue)).select(F.monotonically_increasing_id().alias("row_no"), "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    cue = r"(?<![a-z0-9.-])(?:" + "|".join(map(re.escape, cue_words())) + r")(?![a-z0-9-]|\.+[a-z0-9-])"
+    lines = docs.filter(F.lower("text").rlike(cue)).select(F.monotonically_increasing_id().alias("row_no"), "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
     words = F.filter(F.split(F.lower("line"), SPLIT), lambda w: F.length(F.rtrim(w, F.lit("."))) > 0)
-    found = saved(lines.filter(F.col("line").rlike(cue)).select("row_no", "doc_id", "paragraph", F.transform(words, lambda w: F.rtrim(w, F.lit("."))).alias("words")))
+    # As the output of explode, the words are made once for all comparisons.
+    cued = lines.filter(F.lower("line").rlike(cue)).select("row_no", "doc_id", "paragraph", F.explode(F.array(F.transform(words, lambda w: F.rtrim(w, F.lit("."))))).alias("words"))
+    found = saved(cued.filter(reduce(or_, (_share(F.col("words"), name) >= COVERED for name in NOTICES))))
     pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
     key = ["row_no", "doc_id", "paragraph"]
     weights = spark.createDataFrame([(t, list(w)) for t, w in model.weights.items()], "term string, weight array<double>")
@@ -134,8 +146,7 @@ def _covered(words: Column, family: Column) -> Column:
 
 def _share(words: Column, family: str) -> Column:
     share = lambda text: F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(set(text.split())))))) / len(set(text.split()))
-    line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    named = reduce(or_, (F.contains(line, F.lit(f" {text} ")) for text in SHORT[family]))
+    named = F.array_join(words, " ").rlike("(?:^| )(?:" + "|".join(map(re.escape, SHORT[family])) + ")(?: |$)")
     return F.when(named, 1.0).otherwise(F.greatest(*map(share, NOTICES[family]), F.lit(0.0)))
 
 
