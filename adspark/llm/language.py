@@ -4,14 +4,15 @@ The model is trained with stochastic gradient descent on a bounded sample of
 labelled documents. Because the softmax is linear in the average, the embedding
 table and the class weights fold into one score per subword and class, and a
 prediction is the mean of those scores over the whole text. A temperature
-fitted on documents kept out of training turns scores into probabilities, and
-texts less certain than nearly all pieces of those documents, down to single
-words, can be rejected: those halfway from there to an even guess.
+fitted on documents kept out of training turns scores into probabilities. Texts
+less certain than nearly all text of their length in those documents can be
+rejected: a single word may be in doubt where a page may not.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,9 @@ UNKNOWN = "und"
 BUCKET_BITS = 14
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 800
+#: Share of the texts of each length in learned languages that is given up to reject the others.
 REJECTED_SHARE = 0.0005
+CALIBRATING_PIECES = 20_000
 
 
 def subwords(text: str) -> np.ndarray:
@@ -56,13 +59,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights``: a score per subword bucket and language; ``threshold``: the least certain accepted probability."""
+    """``weights``: a score per subword bucket and language; ``thresholds``: the least accepted probability by binary digits of the text's length."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    threshold: float
+    thresholds: tuple[float, ...] = (0.0,)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and calibrated probability; ``und`` and 0 without letters or without any learned language."""
@@ -91,7 +94,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64,
     languages = tuple(sorted({x for _, x in rows}))
     rng = np.random.default_rng(seed)
     if len(languages) < 2:
-        return LanguageModel(languages, np.zeros((1 << BUCKET_BITS, len(languages))), np.zeros(len(languages)), 1.0, 0.0)
+        return LanguageModel(languages, np.zeros((1 << BUCKET_BITS, len(languages))), np.zeros(len(languages)), 1.0)
     rows = [rows[i] for i in rng.permutation(len(rows))]
     held, learned = (rows[::5], [r for i, r in enumerate(rows) if i % 5]) if len(rows) >= 50 else (rows, rows)
     embedding = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
@@ -115,8 +118,24 @@ def fit(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64,
     short = np.concatenate([_frequencies([t for t, _ in held]), _frequencies(_pieces([t for t, _ in held], rng))]) @ folded + bias
     loss = lambda heat: -np.log(_softmax(short / heat)[np.arange(len(short)), np.tile(wanted, 2)] + 1e-12).mean()
     temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
-    least = float(np.quantile(_softmax(short / temperature).max(axis=1), REJECTED_SHARE))
-    return LanguageModel(languages, folded, bias.astype(np.float64), temperature, (least + 1 / len(languages)) / 2)
+    model = LanguageModel(languages, folded, bias.astype(np.float64), temperature)
+    return replace(model, thresholds=_thresholds(model, [t for t, _ in held], rng))
+
+
+def _thresholds(model: LanguageModel, texts: list[str], rng: np.random.Generator) -> tuple[float, ...]:
+    """The quantile REJECTED_SHARE of the probabilities of whole texts and their pieces, by binary digits of their length.
+
+    Lengths with too few examples to tell that quantile take the one of the next shorter length.
+    """
+    scores = defaultdict(list)
+    for turn in range(1 + -(-CALIBRATING_PIECES // len(texts))):
+        for text in filter(has_letters, _pieces(texts, rng) if turn else texts):
+            scores[len(text).bit_length()].append(model.predict(text)[1])
+    out = [0.0]
+    for digits in range(1, max(scores) + 1):
+        enough = len(scores[digits]) * REJECTED_SHARE >= 1
+        out.append(float(np.quantile(scores[digits], REJECTED_SHARE)) if enough else out[-1])
+    return tuple(out)
 
 
 def sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
@@ -152,13 +171,15 @@ def accepted(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The documents whose language is recognised; all columns stay.
 
     Rejected are texts that are null or have no letter, and texts whose
-    probability is below the calibrated threshold of the model. The model
+    probability is below the model's threshold for their length. The model
     learns from ``labelled``, or from the documents themselves. An empty table,
     or one without a label, keeps nothing that needs a label to be recognised.
     """
     model = train(docs if labelled is None else labelled)
     found = predict(F.col("text"), model)
-    return docs.withColumn("__language", found).filter((F.col("__language.lang_pred") != UNKNOWN) & (F.col("__language.score") >= model.threshold)).select(*docs.columns)
+    digits = F.least(F.length(F.bin(F.length("text"))), F.lit(len(model.thresholds) - 1))
+    least = F.array(*map(F.lit, model.thresholds))[digits]
+    return docs.withColumn("__language", found).filter((F.col("__language.lang_pred") != UNKNOWN) & (F.col("__language.score") >= least)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
