@@ -22,8 +22,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from adspark.llm.storage import saved, table
+from adspark.session import scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROW = "__row"
 BLOCK = 64
 SHARDS = 64
 LANES = 1024
@@ -119,35 +121,42 @@ def slots(spark: SparkSession, mix: Plan) -> DataFrame:
 
 
 def placed(sized: DataFrame, order: str = "doc_id") -> DataFrame:
-    """``sized`` (doc_id, source, size) with ``start``, the number of words of the same source before each document.
+    """``sized`` (ROW, doc_id, source, size) with ``start``, the number of words of the same source before each document.
 
-    Documents are first summed in lanes, chosen by hash, so that no window holds a whole source.
+    Documents are first summed in lanes, chosen by hash, so that no window holds a whole source;
+    those without a doc_id are dealt by their row number.
     """
-    lanes = sized.withColumn("lane", F.pmod(F.xxhash64(order), F.lit(LANES)))
+    lanes = sized.withColumn("lane", F.pmod(F.xxhash64(order, F.when(F.col(order).isNull(), F.col(ROW))), F.lit(LANES)))
     before = W.partitionBy("source").orderBy("lane").rowsBetween(W.unboundedPreceding, -1)
     offsets = lanes.groupBy("source", "lane").agg(F.sum("size").alias("words")).withColumn("base", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    within = W.partitionBy("source", "lane").orderBy(order, "size").rowsBetween(W.unboundedPreceding, -1)
+    within = W.partitionBy("source", "lane").orderBy(order, "size", ROW).rowsBetween(W.unboundedPreceding, -1)
     own = lanes.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
     on = own.source.eqNullSafe(offsets.source) & (own.lane == offsets.lane)
     return own.join(offsets, on).select(own["*"], (F.col("base") + F.col("inside")).alias("start")).drop("lane", "inside")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, which tells apart rows without a doc_id or with the same one."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block: int = BLOCK) -> tuple[Plan, DataFrame, DataFrame]:
-    """The plan, the sized documents, and the pieces taken: (doc_id, pass, from_word, words, shard, slot).
+    """The plan, the sized documents, and the pieces taken: (ROW, doc_id, pass, from_word, words, shard, slot).
 
     A piece is the part of one block that one document fills. The order of
     documents within a source follows a hash of doc_id. Null and empty texts
     have no words and are never taken; documents without a source form a
-    source of their own. One row per source reaches the driver and goes back as a broadcast.
+    source of their own. Row numbers that ``docs`` brings along are kept. One row per source reaches the driver and goes back as a broadcast.
     """
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    docs = docs if ROW in docs.columns else numbered(docs)
+    sized = saved(docs.select(ROW, "doc_id", "source", word_count(F.col("text")).alias("size")))
     mix = plan([(r["source"], r["words"]) for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()], weights, block)
     numbers = docs.sparkSession.createDataFrame([(i, s) for i, s in enumerate(mix.sources)], "source_no long, name string")
     known = placed(sized.filter("size > 0")).join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")))
     last = F.floor((F.col("start") + F.col("size") - 1) / block)
-    parts = known.select("source_no", "doc_id", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block), last)).alias("block"))
+    parts = known.select("source_no", ROW, "doc_id", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block), last)).alias("block"))
     low = F.greatest(F.col("start"), F.col("block") * block)
-    parts = parts.select("source_no", "block", "doc_id", (low - F.col("start")).alias("from_word"), (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - low).alias("words"))
+    parts = parts.select("source_no", "block", ROW, "doc_id", (low - F.col("start")).alias("from_word"), (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - low).alias("words"))
     return mix, sized, parts.join(slots(docs.sparkSession, mix), ["source_no", "block"]).drop("source_no", "block")
 
 
@@ -163,19 +172,23 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     A document appears once for each pass over its source that takes part of
     it; its text is then those parts, in their order, and n_chars, where there
     is such a column, their length. What the mixture does not take is left out.
-    Rows that repeat a doc_id share what is taken of it.
+    Rows without a doc_id, or with the same one, are documents of their own.
+    The documents are written once, as their row numbers must not change between the two reads.
     """
+    columns, folder = docs.columns, scratch_dir(docs.sparkSession, "mixture")
+    numbered(docs).write.parquet(folder)
+    docs = docs.sparkSession.read.parquet(folder)
     _, _, taken = mixture(docs, weights)
-    runs = taken.groupBy("doc_id", "pass").agg(F.collect_list("from_word").alias("__from"), F.collect_list("words").alias("__words")).drop("pass")
+    runs = taken.groupBy(ROW, "pass").agg(F.collect_list("from_word").alias("__from"), F.collect_list("words").alias("__words")).drop("pass")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([_cut(t, list(s), list(n)) for t, s, n in zip(texts, starts, sizes)], dtype=object)
 
-    out = docs.join(runs, "doc_id").withColumn("text", cut("text", "__from", "__words"))
-    if "n_chars" in docs.columns:
+    out = docs.join(runs, ROW).withColumn("text", cut("text", "__from", "__words"))
+    if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*columns)
 
 
 def mixed_words(spark: SparkSession, base: str) -> DataFrame:
@@ -183,9 +196,9 @@ def mixed_words(spark: SparkSession, base: str) -> DataFrame:
     mix, sized, taken = mixture(table(spark, base, "documents"))
     rows = [(s, int(n), float(t)) for s, n, t in zip(mix.sources, mix.sizes, mix.targets)]
     sources = spark.createDataFrame(rows, "name string, source_size long, target double")
-    sums = taken.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    sums = taken.groupBy(ROW).agg(F.sum("words").alias("taken"))
     return (
         sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-        .join(sums, "doc_id", "left")
+        .join(sums, ROW, "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
