@@ -147,8 +147,9 @@ def sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Data
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return known.select("text", "lang")
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, int(min(1.0, per_language / n) * 1_000_000))))
-    return known.filter(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share[F.col("lang")]).select("text", "lang")
+    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
+    place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 11) / F.lit(2.0**53)
+    return known.filter(place < share[F.col("lang")]).select("text", "lang")
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
