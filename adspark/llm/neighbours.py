@@ -1,10 +1,9 @@
-"""Approximate nearest neighbours by multi-index hashing.
+"""Approximate nearest neighbours by binary codes.
 
-Vectors get binary codes from rotations learned on a bounded sample. A code is
-split into substrings, each with a table of its own. Any code within the search
-radius agrees with the query in at least one substring up to its share of the
-radius, so probing the tables finds all of them; their original vectors are
-then ranked by exact inner product. Queries meet all vectors block by block.
+Vectors get binary codes from rotations learned on a bounded sample. Queries
+meet all vectors block by block, and every code is compared with the query's;
+the original vectors of those within the search radius are then ranked by exact
+inner product.
 """
 
 from __future__ import annotations
