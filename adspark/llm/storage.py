@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adspark.session import checkpoint_root
+from adspark.session import checkpoint_root, scratch_dir
 from adspark.sources.tables import table_path
 
 
@@ -16,3 +16,16 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no recomputation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` written to a new folder of the shared checkpoint folder and read back, and that folder's path."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`written` has made in this run, once nothing reads it any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
