@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from adspark.llm.storage import saved, table
+from adspark.llm.storage import saved, table, written
 
 BEST = 10
 BLOCK = 128
@@ -213,7 +213,8 @@ def searched(index_rows: DataFrame, items: DataFrame, best: int = BEST) -> DataF
     wanted = wanted.groupBy("term", turn).agg(F.collect_list(F.struct("item_id")).alias("items"))
     held = index_rows.filter("term IS NOT NULL").join(wanted.select("term").distinct(), "term", "left_semi")
     weight = F.floor(1000 * F.log((2.0 * n + 2) / (2.0 * F.sum("documents") + 1))).alias("weight")
-    wanted = wanted.join(held.groupBy("term").agg(weight), "term")
+    # Written out, the terms have a known size, and Spark sends them to the index wherever they are small.
+    wanted, _ = written(wanted.join(held.groupBy("term").agg(weight), "term"), "search-terms")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))).alias("turn")
     lengths = index_rows.filter("term IS NULL").select("*", every)
     rows = index_rows.join(wanted, "term").unionByName(lengths, allowMissingColumns=True)
