@@ -15,7 +15,7 @@ import os
 import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,14 +26,19 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm.lexicon import Lexicon, compile_lexicon
+from adspark.llm.lexicon import Lexicon, compile_lexicon, padded
 from adspark.llm.storage import saved, table
 from adspark.session import scratch_dir
 
 #: Splits a text into the runs within which bytes may merge, as byte-level vocabularies of this kind define it.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SIGNS = ".,;:!?)"
 LEXICON_WORDS = 65_536
 CACHED_WORDS = 250_000
+#: Characters whose new words are coded together.
+TOGETHER = 4 << 20
+#: Longest run of bytes, and number of runs, that are merged together.
+SHORT, MERGED_AT_ONCE = 24, 16_384
 ID_BITS = 20
 NEVER = 1 << 62
 
@@ -45,6 +50,14 @@ def _byte_names() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _runs(word: str) -> list[str]:
+    """The runs of a space followed by ``word``; letters with signs behind them, the usual case, need no search."""
+    core = word.rstrip(SIGNS)
+    if core.isascii() and core.isalpha():
+        return [f" {core}", word[len(core) :]] if len(core) < len(word) else [f" {word}"]
+    return PIECES.findall(f" {word}")
+
+
 class _Words(dict):
     """Ids of a space followed by the key, computed on first use."""
 
@@ -78,6 +91,8 @@ class Coder:
         self.single = [vocab[c] for c, _ in sorted(names.items(), key=lambda x: x[1])]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.merges = {(vocab[a], vocab[b]): rank << ID_BITS | vocab[a + b] for rank, (a, b) in enumerate(pairs)}
+        rules = sorted((a << ID_BITS | b, rule) for (a, b), rule in self.merges.items())
+        self.pairs, self.rules = (np.array(c, np.int64) for c in zip(*rules, (NEVER, NEVER)))
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.words = _Words(self)
@@ -119,6 +134,72 @@ class Coder:
                     heapq.heappush(heap, (new, left))
         return tuple(i for i in ids if i >= 0)
 
+    def _rules(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rule of each pair of ids; NEVER where there is none or where a side is missing (-1)."""
+        pair = left << ID_BITS | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[np.minimum(at, len(self.pairs) - 1)] == pair, self.rules[np.minimum(at, len(self.pairs) - 1)], NEVER)
+
+    def merge_all(self, runs: list[bytes]) -> list[tuple[int, ...]]:
+        """As ``merge`` for many runs of bytes, one merge in every run at a time."""
+        found: list = [None if len(r) <= SHORT else self.merge(r) for r in runs]
+        short = sorted((i for i, ids in enumerate(found) if ids is None), key=lambda i: len(runs[i]))
+        for at in range(0, len(short), MERGED_AT_ONCE):
+            some = np.array(short[at : at + MERGED_AT_ONCE])
+            data, sizes = padded([runs[i] for i in some])
+            ids = np.where(np.arange(data.shape[1]) < sizes[:, None], np.array(self.single)[data], -1)
+            ids = np.pad(ids, ((0, 0), (0, 1)), constant_values=-1)
+            rules = self._rules(ids[:, :-1], ids[:, 1:])
+            while len(some):
+                place = rules.argmin(axis=1)
+                best = np.take_along_axis(rules, place[:, None], axis=1)[:, 0]
+                done = best == NEVER
+                for i, row, size in zip(some[done].tolist(), ids[done].tolist(), sizes[done].tolist()):
+                    found[i] = tuple(row[:size])
+                go = ~done
+                some, ids, rules, sizes, place, best = some[go], ids[go], rules[go], sizes[go] - 1, place[go], best[go]
+                if not len(some):
+                    break
+                every, columns = np.arange(len(some)), np.arange(rules.shape[1])
+                ids[every, place] = best & (1 << ID_BITS) - 1
+                ids[:, :-1] = np.where(columns > place[:, None], ids[:, 1:], ids[:, :-1])
+                ids[:, -1] = -1
+                rules[:, :-1] = np.where(columns[:-1] > place[:, None], rules[:, 1:], rules[:, :-1])
+                rules[:, -1] = NEVER
+                rules[every, place] = self._rules(ids[every, place], ids[every, place + 1])
+                before = np.maximum(place - 1, 0)
+                rules[every, before] = self._rules(ids[every, before], ids[every, before + 1])
+        return found
+
+    def learn(self, texts: list[str | None]) -> None:
+        """Code all words of ``texts`` that are not at hand, together: from the lexicon, or merged run by run."""
+        words = set(chain.from_iterable(t.split(" ") for t in texts if t))
+        new = [w for w in words.difference(self.words) if w and not w[0].isspace()]
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words.clear()
+            new = [w for w in words if w and not w[0].isspace()]
+        if self.lexicon and new:
+            known = self.lexicon.get_all([f" {w}".encode("utf-8", "replace") for w in new])
+            self.words.update((w, ids) for w, ids in zip(new, known) if ids is not None)
+            new = [w for w, ids in zip(new, known) if ids is None]
+        runs = list(map(_runs, new))
+        each = list(set(chain.from_iterable(runs)))
+        merged = dict(zip(each, self.merge_all([r.encode("utf-8", "replace") for r in each])))
+        self.words.update((w, merged[found[0]] if len(found) == 1 else tuple(chain.from_iterable(map(merged.__getitem__, found)))) for w, found in zip(new, runs))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """Ids of each text; the new words of several texts are coded together."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size >= TOGETHER:
+                self.learn(group)
+                yield from map(self.encode, group)
+                group, size = [], 0
+        self.learn(group)
+        yield from map(self.encode, group)
+
     def word(self, word: str) -> tuple[int, ...]:
         """Ids of a text that no merge crosses at either end: from the lexicon, or merged run by run."""
         if self.lexicon and (found := self.lexicon.get(word.encode("utf-8", "replace"))) is not None:
@@ -153,9 +234,8 @@ class Coder:
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
-    def digests(self, text: str | None) -> tuple[int, str, str]:
+    def digests(self, ids: list[int]) -> tuple[int, str, str]:
         """Number of ids, SHA-256 of the ids as text, and SHA-256 of the text decoded from them."""
-        ids = self.encode(text)
         listed = ",".join(map(self.names.__getitem__, ids))
         return len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(self.decode(ids).encode()).hexdigest()
 
@@ -229,8 +309,8 @@ def encode(text: Column, files: tuple[str, str]) -> Column:
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         coder, ids, ends = _coder(*files), array("i"), [0]
-        for text in texts:
-            ids.extend(coder.encode(text.as_py()))
+        for found in coder.encode_all(t.as_py() for t in texts):
+            ids.extend(found)
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
 
@@ -267,6 +347,6 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def of(texts: pd.Series) -> pd.DataFrame:
         coder = _coder(*files)
-        return pd.DataFrame([coder.digests(t) for t in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return pd.DataFrame(map(coder.digests, coder.encode_all(texts)), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", of("text").alias("found")).select("doc_id", "found.*")

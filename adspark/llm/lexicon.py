@@ -56,6 +56,14 @@ def compile_lexicon(entries: Iterable[tuple[bytes, tuple[int, ...]]]) -> bytes:
     return np.array([root, *map(len, arrays)], np.int32).tobytes() + b"".join(a.tobytes() for a in arrays) + bytes(labels)
 
 
+def padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words as rows of one matrix, and their lengths."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    rows = np.zeros((len(words), int(sizes.max(initial=0))), np.uint8)
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+    return rows, sizes
+
+
 class Lexicon:
     """Looks words up in a compiled file, whose pages all processes of a machine share."""
 
@@ -67,6 +75,8 @@ class Lexicon:
         ends = np.cumsum(head[1:]).tolist()
         self.root, self.labels_at = int(head[0]), 28 + 4 * ends[-1]
         self.starts, self.final, self.targets, self.skips, self.offsets, self.ids = (numbers[e - n : e] for e, n in zip(ends, head[1:].tolist()))
+        labels = np.frombuffer(self.file, np.uint8, len(self.targets), self.labels_at)
+        self.arcs = np.repeat(np.arange(len(self.final)), np.diff(self.starts)) << 8 | labels
 
     def get(self, word: bytes) -> tuple[int, ...] | None:
         state, rank, find, at = self.root, 0, self.file.find, self.labels_at
@@ -77,3 +87,20 @@ class Lexicon:
             rank += self.skips[arc]
             state = self.targets[arc]
         return tuple(self.ids[self.offsets[rank] : self.offsets[rank + 1]]) if self.final[state] else None
+
+    def get_all(self, words: list[bytes]) -> list[tuple[int, ...] | None]:
+        """As ``get`` for many words, which all take each step together."""
+        rows, sizes = padded(words)
+        state, rank = np.full(len(words), self.root), np.zeros(len(words), np.int64)
+        targets, skips, going = np.asarray(self.targets), np.asarray(self.skips), np.arange(len(words))
+        for step in range(rows.shape[1]):
+            going = going[sizes[going] > step]
+            arc = state[going] << 8 | rows[going, step]
+            at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+            known = self.arcs[at] == arc if len(self.arcs) else np.zeros(len(going), bool)
+            state[going[~known]] = -1
+            going, at = going[known], at[known]
+            rank[going] += skips[at]
+            state[going] = targets[at]
+        held = (state >= 0) & (np.asarray(self.final)[state] > 0)
+        return [tuple(self.ids[self.offsets[r] : self.offsets[r + 1]]) if h else None for r, h in zip(rank.tolist(), held.tolist())]
