@@ -60,16 +60,6 @@ def bucket_runs(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_S
     return runs_from_summary(bucket_summary(df, ts, gap_seconds), gap_seconds)
 
 
-def combine_summaries(*summaries: DataFrame) -> DataFrame:
-    """Merge bucket summaries of parts of one table (a bucket may span parts)."""
-    union = summaries[0]
-    for s in summaries[1:]:
-        union = union.unionByName(s)
-    return union.groupBy("bucket").agg(
-        F.min("lo_us").alias("lo_us"), F.max("hi_us").alias("hi_us"), F.sum("rows").alias("rows")
-    )
-
-
 def runs_from_summary(summary: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Number the batches of a bucket summary; see :func:`bucket_runs`."""
     width = _width(gap_seconds)
@@ -143,13 +133,6 @@ def extraction_gaps(
     )
 
 
-def batch_bounds(runs: DataFrame) -> DataFrame:
-    """One row per batch: run_id, first and last stamp (micros) and row count."""
-    return runs.groupBy("run_id").agg(
-        F.min("lo_us").alias("lo_us"), F.max("hi_us").alias("hi_us"), F.sum("rows").alias("rows")
-    )
-
-
 def latest_batch(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Every row of the newest batch, found as the stamps at or after its first stamp.
 

@@ -53,37 +53,21 @@ def scd2_versions(rows: DataFrame, key: str, run: str, ts: str, change: str, tie
     )
 
 
-def scd2_merge(target: DataFrame, source: DataFrame, key: str, change: str) -> DataFrame:
-    """Merge one load's newest snapshot per key into a versioned target.
-
-    ``source`` holds one row per key with the target's value columns and
-    ``effective_from``. A key whose ``change`` digest differs from its
-    current version closes that version and opens a new one; a new key
-    opens one; an unchanged key, or a snapshot not later than the current
-    version's ``effective_from`` (a replay), changes nothing.
+def scd2_merge(target: DataFrame, rows: DataFrame, key: str, run: str, ts: str, change: str) -> DataFrame:
+    """Merge the snapshots of later runs into a versioned target, as run after run would.
+
+    ``target`` has the columns of ``rows`` but ``run`` and ``ts``, and
+    effective_from, effective_to and is_current. A key's current version counts as
+    the snapshot of an earlier run: where ``change`` differs from it, it closes and
+    a new version opens; a new key opens one; an unchanged key stays as it is.
+    Closed versions and keys without new snapshots are not looked at.
     """
-    current = target.where("is_current").select(
-        F.col(key).alias("_k"), F.col(change).alias("_cur_change"), F.col("effective_from").alias("_cur_from")
-    )
-    src = source.join(current, source[key] == current["_k"], "left")
-    opens = src.where(
-        F.col("_k").isNull() | ((F.col(change) != F.col("_cur_change")) & (F.col("effective_from") > F.col("_cur_from")))
-    )
-    closing = opens.where(F.col("_k").isNotNull()).select(
-        F.col(key).alias("_ck"), F.col("effective_from").alias("_close_at")
-    )
-    t = target.join(closing, (target[key] == closing["_ck"]) & target["is_current"], "left")
-    closed = t.select(
-        *[c for c in target.columns if c not in ("effective_to", "is_current")],
-        F.coalesce(F.col("_close_at"), F.col("effective_to")).alias("effective_to"),
-        (F.col("is_current") & F.col("_close_at").isNull()).alias("is_current"),
-    ).select(*target.columns)
-    new_rows = opens.select(
-        *[c for c in target.columns if c not in ("effective_to", "is_current")],
-        F.lit(None).cast("timestamp").alias("effective_to"),
-        F.lit(True).alias("is_current"),
-    ).select(*target.columns)
-    return closed.unionByName(new_rows)
+    seen = rows.select(key).distinct()
+    current = target.where("is_current")
+    opened = current.join(seen, key, "left_semi").withColumns({run: F.lit(0).cast("bigint"), ts: F.col("effective_from")})
+    merged = scd2_versions(opened.select(*rows.columns).unionByName(rows), key, run, ts, change)
+    kept = target.where("NOT is_current").unionByName(current.join(seen, key, "left_anti"))
+    return kept.unionByName(merged.select(*target.columns))
 
 
 def close_only_versions(

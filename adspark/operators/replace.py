@@ -20,6 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def account_dates(rows: DataFrame, account: str, date: str = "date", run: str = "run_id") -> DataFrame:
+    """One row per batch and account, NULL included: the dates it has rows on, and the batch's first and last date.
+
+    One aggregation gives all that a replay needs to know of the landing rows;
+    the window then runs over at most one row per account of a batch.
+    """
+    dates = rows.groupBy(run, account).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"), F.collect_set(date).alias("dates"))
+    whole_batch = Window.partitionBy(run)
+    return dates.select(run, account, F.min("_lo").over(whole_batch).alias("lo"), F.max("_hi").over(whole_batch).alias("hi"), "dates")
+
+
 def batch_scope(batch: DataFrame, account: str, date: str = "date", run: str | None = None) -> DataFrame:
     """Accounts and date bounds of each batch.
 
@@ -30,15 +41,7 @@ def batch_scope(batch: DataFrame, account: str, date: str = "date", run: str | N
     if run is None:
         one = batch.withColumn("_batch", F.lit(0))
         return batch_scope(one, account, date, "_batch").drop("_batch")
-    # One aggregation per (batch, account), NULL accounts included, so the
-    # batch bounds cover every row; the window then runs over at most one
-    # row per account of a batch, never over landing rows.
-    per_account = batch.groupBy(run, account).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    whole_batch = Window.partitionBy(run)
-    bounded = per_account.select(
-        run, account, F.min("_lo").over(whole_batch).alias("lo"), F.max("_hi").over(whole_batch).alias("hi")
-    )
-    return bounded.where(F.col(account).isNotNull())
+    return account_dates(batch, account, date, run).drop("dates").where(F.col(account).isNotNull())
 
 
 def rows_in_scope(target: DataFrame, scope: DataFrame, account: str, date: str = "date") -> DataFrame:
@@ -64,39 +67,29 @@ def replace_range(target: DataFrame, batch: DataFrame, account: str, date: str =
     return survivors.unionByName(batch.select(*target.columns))
 
 
-def replay_cover(
-    rows: DataFrame, account: str, date: str = "date", run: str = "run_id", held: DataFrame | None = None
-) -> DataFrame:
-    """Newest batch covering each (account, date): columns account, date, _cover.
+def cover_of(dates: DataFrame, account: str, date: str = "date", run: str = "run_id") -> DataFrame:
+    """Newest batch covering each (account, date), from :func:`account_dates`: columns account, date, _cover.
 
     Each batch's scope is expanded to the dates of its range on which the
-    account has rows at all, here or in ``held``, then reduced by ``max``. A
-    stray far date widens a range but adds no more than itself.
+    account has rows at all, then reduced by ``max``. A stray far date widens a
+    range but adds no more than itself.
     """
-    scope = batch_scope(rows, account, date, run)
-    keys = rows.select(account, date)
-    dates = (keys if held is None else keys.union(held.select(account, date))).groupBy(account).agg(F.collect_set(date).alias("_dates"))
-    within = F.filter("_dates", lambda d: d.between(F.col("lo"), F.col("hi")))
-    days = scope.join(dates, account).select(account, run, F.explode(within).alias(date))
-    return days.groupBy(account, date).agg(F.max(run).alias("_cover"))
+    every = F.array_distinct(F.flatten(F.collect_set("dates").over(Window.partitionBy(account))))
+    known = dates.where(F.col(account).isNotNull()).withColumn("_every", every)
+    within = F.filter("_every", lambda d: d.between(F.col("lo"), F.col("hi")))
+    return known.select(account, run, F.explode(within).alias(date)).groupBy(account, date).agg(F.max(run).alias("_cover"))
 
 
-def replay_survivors(rows: DataFrame, account: str, date: str = "date", run: str = "run_id") -> DataFrame:
-    """Rows left after applying every batch in ``run`` order to an empty target."""
-    cover = replay_cover(rows, account, date, run)
-    joined = rows.join(cover, [account, date], "left")
-    return joined.where(F.col("_cover").isNull() | (F.col(run) >= F.col("_cover"))).drop("_cover")
+def replay_cover(rows: DataFrame, account: str, date: str = "date", run: str = "run_id") -> DataFrame:
+    """Newest batch covering each (account, date) of the landing rows; see :func:`cover_of`."""
+    return cover_of(account_dates(rows, account, date, run), account, date, run)
 
 
-def replay_onto(
-    target: DataFrame, rows: DataFrame, account: str, date: str = "date", run: str = "run_id"
-) -> DataFrame:
-    """Apply the batches in ``rows`` (all with run ids above the target's) onto ``target``.
+def replay_survivors(rows: DataFrame, account: str, date: str = "date", run: str = "run_id", cover: DataFrame | None = None) -> DataFrame:
+    """Rows left after applying every batch in ``run`` order to an empty target.
 
-    Target rows are kept where no new batch covers them; new rows where their
-    own batch is the newest to cover them. Both sides carry ``run``.
+    ``cover`` is needed where ``rows`` are only some dates of the batches.
     """
-    cover = replay_cover(rows, account, date, run, held=target)
-    both = target.select(*rows.columns).unionByName(rows)
-    joined = both.join(cover, [account, date], "left")
+    cover = replay_cover(rows, account, date, run) if cover is None else cover
+    joined = rows.join(cover, [account, date], "left")
     return joined.where(F.col("_cover").isNull() | (F.col(run) >= F.col("_cover"))).drop("_cover")

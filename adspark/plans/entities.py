@@ -79,6 +79,15 @@ def load_versioned(landing: DataFrame, spec: EntitySpec, runs: DataFrame | None
     table than ``landing`` (such as every snapshot landed so far).
     """
     versions = scd2_versions(versioned_rows(landing, spec, runs), "_key", RUN, "_time_extracted", "_row_id")
+    return unpacked_history(versions, spec)
+
+
+def packed_history(history: DataFrame, spec: EntitySpec) -> DataFrame:
+    """A stored history in the form of :func:`versioned_rows`, with its intervals."""
+    return history.select(F.col(spec.key).alias("_key"), F.struct(*spec.output_names()).alias("_values"), *VERSION_COLUMNS)
+
+
+def unpacked_history(versions: DataFrame, spec: EntitySpec) -> DataFrame:
     return versions.select(*[F.col("_values")[c].alias(c) for c in spec.output_names()], *VERSION_COLUMNS)
 
 
@@ -87,7 +96,7 @@ def load_close_only(landing: DataFrame, spec: EntitySpec) -> DataFrame:
     rows = versioned_rows(landing, spec)
     last_run = rows.agg(F.max(RUN)).scalar()
     out = close_only_versions(rows, "_key", RUN, "_time_extracted", "_row_id", last_run)
-    return out.select(*[F.col("_values")[c].alias(c) for c in spec.output_names()], *VERSION_COLUMNS)
+    return unpacked_history(out, spec)
 
 
 def load_entity(landing: DataFrame, spec: EntitySpec) -> DataFrame:

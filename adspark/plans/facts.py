@@ -54,7 +54,12 @@ def landing_columns(spec: FactSpec) -> list[str]:
 def read_feed(spark: SparkSession, base: str, spec: FactSpec) -> DataFrame | None:
     """The landed rows of the spec's feed, or None when its landing table is missing."""
     landing = read_landing(spark, base, spec.landing)
-    if landing is None or spec.feed is None:
+    return None if landing is None else feed_rows(landing, spec)
+
+
+def feed_rows(landing: DataFrame, spec: FactSpec) -> DataFrame:
+    """The rows of the spec's feed in its landing table, which several feeds may share."""
+    if spec.feed is None:
         return landing
     return landing.where(F.col("breakdown") == spec.feed).withColumnRenamed("breakdown_value", spec.feed_column)
 
@@ -130,7 +135,6 @@ def load_fact(landing: DataFrame, spec: FactSpec, loaded_at: Column | None = Non
     return shape(kept, spec, loaded_at)
 
 
-
 def replayed_rows(landing: DataFrame, specs: list[FactSpec]) -> DataFrame:
     """Batch rows that survive the replay, with every landing column ``specs`` read.
 

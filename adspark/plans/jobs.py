@@ -1,101 +1,136 @@
 """Recurring loads that read landing tables and write target tables.
 
 Each job is what one scheduled run does: a missing landing table makes it a
-no-op, an absent target is created with its typed schema, and the write
-replaces only what the run restates.
-
-* ``run_fact_load`` applies every extraction batch landed since the last run,
-  oldest first: target rows dated within a batch's date range for its accounts
-  are replaced by its rows, rewriting only those date partitions.
-* ``run_entity_load`` upserts the newest snapshot per id (overwrite
-  entities) or rebuilds the histories from all landed snapshots (versioned
-  entities), so snapshots that arrive late change every version they touch.
+no-op, and a target that does not exist yet is created. Every load notes with
+the target which extraction batches it has applied, and the notes take effect
+together with the rows, so a run that fails halfway changes nothing and is
+simply repeated.
+
+* ``run_fact_load`` applies every batch not applied yet, whatever its place in
+  stamp order, and rewrites only the dates that these batches restate.
+* ``run_entity_load`` upserts the newest snapshot per id (overwrite entities),
+  or merges the new connector runs into the histories (versioned entities).
 * ``run_report`` replaces a report table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.operators.batches import bucket_runs
-from adspark.operators.merge import merge_upsert
-from adspark.operators.replace import replay_cover, replay_survivors
+from adspark.operators.merge import merge_upsert, scd2_merge
+from adspark.operators.replace import account_dates, cover_of, replay_survivors
 from adspark.plans import entities
-from adspark.plans.facts import SCOPE_ACCOUNT, batch_rows, load_fact, read_feed, shape
+from adspark.plans.facts import SCOPE_ACCOUNT, batch_rows, feed_rows, landing_columns, shape
 from adspark.plans.registry import ENTITIES, FACTS
-from adspark.plans.specs import FactSpec
-from adspark.sources.sinks import append_rows, overwrite_table, read_target, replace_partitions, staged
-from adspark.sources.tables import guarded_scan, read_landing
+from adspark.plans.specs import OPTIONAL_SOURCE_COLUMNS, EntitySpec
+from adspark.sources.sinks import overwrite_table, read_target, staged
+from adspark.sources.tables import ensure_columns, read_landing
+from adspark.sources.versions import publish, read_notes
+
+BUCKET = ("bucket", "lo_us", "hi_us", "rows")
 
 
-def _target_scope_account(spec: FactSpec) -> Column:
-    return F.col("account_id").cast("string" if spec.scope_as_text else "bigint")
+def unapplied(runs: DataFrame, notes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The stamp buckets of ``runs`` that are new, or differ from ``notes``: an extraction that has grown counts again."""
+    old = notes.select(*[F.col(c).alias(f"_{c}") for c in (*BUCKET, *also)])
+    return runs.join(old, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*BUCKET, *also)]), "left_anti")
 
 
-def next_fact_state(target: DataFrame, landing: DataFrame, spec: FactSpec, runs: DataFrame, first: Row) -> tuple[DataFrame, DataFrame]:
-    """New content of the dates that the batches from ``first`` (run_id, lo_us) on restate, and those dates.
+def apply_batches(landing: DataFrame, targets: dict[str, str]) -> None:
+    """Bring the facts of one feed, given as name and path, up to date with everything landed.
 
-    ``runs`` numbers the batches of the whole landing table, so every row gets
-    the run_id a full replay gives it. Scopes come from the unexploded rows,
-    so a restated row with no actions still clears older action rows.
+    A date's content follows from the rows landed for it and from which accounts
+    and dates each batch restates, so the dates touched by unapplied batches are
+    replayed from the landing rows. The result is the same for any order in which
+    batches land and for any division among loads. Where a fact stores batch
+    numbers, a late batch renumbers those after it, and their dates count as touched.
     """
-    late = landing.where(F.col("_time_extracted") >= F.timestamp_micros(F.lit(first["lo_us"])))
-    rows = batch_rows(late, spec, runs)
-    held = target.withColumn(SCOPE_ACCOUNT, _target_scope_account(spec))
-    if "run_id" in spec.columns:
-        held = held.where(F.col("run_id") < first["run_id"])
-    cover = replay_cover(rows, SCOPE_ACCOUNT, held=held)
-    touched = staged(cover.select("date").union(rows.select("date")).distinct())
-    survivors = held.join(touched, "date", "left_semi").join(cover, [SCOPE_ACCOUNT, "date"], "left_anti")
-    new = shape(replay_survivors(rows, SCOPE_ACCOUNT), spec)
-    return survivors.select(*spec.columns).unionByName(new), touched
+    spark, specs = landing.sparkSession, [FACTS[name] for name in targets]
+    optional = {c: "string" for s in specs for c in (*OPTIONAL_SOURCE_COLUMNS, *landing_columns(s))}
+    landing = ensure_columns(feed_rows(landing, specs[0]), optional)
+    runs = staged(bucket_runs(landing))
+    rows = batch_rows(landing, specs[0], runs, checked=specs)
+    dates = None
+    for spec in specs:
+        path = targets[spec.name]
+        notes, touched = read_notes(spark, path), None
+        if notes is not None:
+            changed = unapplied(runs, notes, ("run_id",) if "run_id" in spec.columns else ()).select("run_id").distinct()
+            if changed.isEmpty():
+                continue
+        dates = staged(account_dates(rows, SCOPE_ACCOUNT)) if dates is None else dates
+        if notes is not None:
+            # At most one row per batch, and one per date of the calendar.
+            spans = dates.join(changed, "run_id", "left_semi").select("run_id", "lo", "hi").distinct().collect()
+            every = dates.select(F.explode("dates").alias("date")).distinct().collect()
+            touched = [r["date"] for r in every if any(s["lo"] <= r["date"] <= s["hi"] for s in spans)]
+        some = rows if touched is None else rows.where(F.col("date").isin(touched))
+        content = shape(replay_survivors(some, SCOPE_ACCOUNT, cover=cover_of(dates, SCOPE_ACCOUNT)), spec)
+        publish(content, path, "date", touched, runs)
 
 
 def run_fact_load(spark: SparkSession, landing_base: str, target_path: str, name: str) -> bool:
-    """Apply to the target table every batch of fact ``name`` that landed since the last run.
+    """Apply to the target table every batch of fact ``name`` that is not applied yet.
 
-    The stamp up to which batches are applied is kept beside the table, in
-    ``<target>.applied``, and written last, so a run that fails halfway is
-    simply repeated. Without it the table is built from all batches. Returns
-    False, changing nothing, when the landing table is missing.
+    Returns False, changing nothing, when the landing table is missing.
     """
-    spec = FACTS[name]
-    landing = read_feed(spark, landing_base, spec)
-    if landing is None:
-        return False
-    log = f"{target_path.rstrip('/')}.applied"
-    applied, target = guarded_scan(spark, log), read_target(spark, target_path, spec.schema())
-    runs = staged(bucket_runs(landing))
-    done = None if applied is None or target is None else applied.agg(F.max("stamp_us")).first()[0]
-    batches = runs.groupBy("run_id").agg(F.min("lo_us").alias("lo_us"), F.max("hi_us").alias("hi_us"))
-    if done is None:
-        overwrite_table(load_fact(landing, spec), target_path, ["date"])
-    else:
-        first = batches.where(F.col("hi_us") > done).orderBy("run_id").first()
-        if first is None:
-            return True
-        content, touched = next_fact_state(target, landing, spec, runs, first)
-        replace_partitions(spark, content, target_path, spec.schema(), touched)
-    append_rows(batches.agg(F.max("hi_us").alias("stamp_us")), log)
-    return True
+    landing = read_landing(spark, landing_base, FACTS[name].landing)
+    if landing is not None:
+        apply_batches(landing, {name: target_path})
+    return landing is not None
 
 
-def run_entity_load(spark: SparkSession, landing_base: str, target_path: str, name: str) -> bool:
-    """Merge the landing snapshots of entity ``name`` into its target table."""
+def merge_runs(landing: DataFrame, spec: EntitySpec, path: str) -> None:
+    """Merge into a stored history every connector run that is not merged yet.
+
+    Runs later than all merged ones are merged onto the current versions. Ids with
+    snapshots in an earlier run that is new or has grown get their history rebuilt
+    from everything landed for them; other ids are left alone.
+    """
+    spark, schema = landing.sparkSession, entities.entity_schema(spec)
+    runs, notes = staged(bucket_runs(landing)), read_notes(spark, path)
+    target = None if notes is None else read_target(spark, path, schema)
+    if target is None:
+        publish(entities.load_versioned(landing, spec, runs).select(*schema.fieldNames()), path, notes=runs)
+        return
+    fresh = unapplied(runs, notes).select("run_id").distinct()
+    if fresh.isEmpty():
+        return
+    known = runs.join(notes.select(F.col("bucket").alias("_b")), F.col("bucket").eqNullSafe(F.col("_b")), "left_semi")
+    merged = known.agg(F.max("run_id")).first()[0] or 0
+    rows = entities.versioned_rows(landing, spec, runs).join(F.broadcast(fresh.withColumnRenamed("run_id", entities.RUN)), entities.RUN, "left_semi")
+    rows = staged(rows)
+    late = rows.where(F.col(entities.RUN) <= merged).select(F.col("_key").alias(spec.key)).distinct()
+    rebuilt = entities.load_versioned(landing.join(late, spec.key, "left_semi"), spec, runs)
+    current = entities.packed_history(target.join(late, spec.key, "left_anti"), spec)
+    rows = rows.join(late, rows["_key"] == late[spec.key], "left_anti")
+    state = entities.unpacked_history(scd2_merge(current, rows, "_key", entities.RUN, "_time_extracted", "_row_id"), spec)
+    publish(state.unionByName(rebuilt).select(*schema.fieldNames()), path, notes=runs)
+
+
+def apply_snapshots(landing: DataFrame, name: str, path: str) -> None:
+    """Bring the stored table of entity ``name`` up to date with everything landed."""
     spec = ENTITIES[name]
-    landing = read_landing(spark, landing_base, spec.landing)
-    if landing is None:
-        return False
+    if spec.mode == "versioned":
+        merge_runs(landing, spec, path)
+        return
     schema = entities.entity_schema(spec)
-    target = read_target(spark, target_path, schema)
-    if spec.mode == "overwrite":
-        source = entities.load_overwrite(landing, spec)
-        state = source if target is None else merge_upsert(target, source, [spec.key])
-    else:
-        state = entities.load_entity(landing, spec)
-    overwrite_table(state.select(*schema.fieldNames()), target_path)
-    return True
+    source, target = entities.load_overwrite(landing, spec), read_target(landing.sparkSession, path, schema)
+    state = source if target is None else merge_upsert(target, source, [spec.key])
+    publish(state.select(*schema.fieldNames()), path)
+
+
+def run_entity_load(spark: SparkSession, landing_base: str, target_path: str, name: str) -> bool:
+    """Merge the landing snapshots of entity ``name`` into its target table; False when nothing has ever landed."""
+    landing = read_landing(spark, landing_base, ENTITIES[name].landing)
+    if landing is not None:
+        apply_snapshots(landing, name, target_path)
+    return landing is not None
 
 
 def run_report(df: DataFrame, path: str) -> None:

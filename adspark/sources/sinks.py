@@ -1,27 +1,28 @@
 """Writing fact, entity and report tables.
 
-Plain Parquet has no row-level delete, so a load computes the next state
-of the rows it touches as a DataFrame and writes it whole. When that state
-is computed from the table it replaces, it is first materialised with a
-reliable ``checkpoint()`` in the session's checkpoint folder, which cuts the
-lineage back to the files about to be overwritten; only then is the table
-overwritten. Fact tables are partitioned by ``date`` so that a load
-rewrites only the date partitions its batches restate.
+Facts and entities are published load by load (:mod:`adspark.sources.versions`).
+Reports are plain Parquet tables, overwritten whole. A report computed from the
+table it replaces is first materialised with a reliable ``checkpoint()`` in the
+session's checkpoint folder, which cuts the lineage to the files about to go.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adspark.session import checkpoint_root
 from adspark.sources.tables import guarded_scan
+from adspark.sources.versions import read_published
 
 
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """A target table read with its declared schema and column order, or None when absent."""
-    df = guarded_scan(spark, path, schema)
+    """A target table with its declared schema and column order, or None when absent.
+
+    The table may have been published by loads or be plain Parquet.
+    """
+    df = read_published(spark, path, schema)
+    df = guarded_scan(spark, path, schema) if df is None else df
     return None if df is None else df.select(*schema.fieldNames())
 
 
@@ -45,33 +46,3 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def replace_partitions(
-    spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, touched: DataFrame, column: str = "date"
-) -> None:
-    """Replace the ``column`` partitions listed in ``touched`` with the rows of ``df``.
-
-    ``df`` holds the complete new content of those partitions. A dynamic
-    overwrite leaves partitions alone that get no row, so those that end up
-    empty are overwritten one by one with an empty file.
-    """
-    new_state = staged(df)
-    emptied = touched.join(new_state.select(column).distinct(), column, "left_anti")
-    current = read_target(spark, path, schema)
-    gone = [] if current is None else current.join(emptied, column, "left_semi").select(column).distinct().collect()
-    for row in gone:
-        new_state.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={row[0]}")
-    (
-        new_state.repartition(column, F.pmod(F.hash(*new_state.columns), F.lit(4))).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
-def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
-    """Attach a description to each named column."""
-    return df.select(
-        *[F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c) for c in df.columns]
-    )

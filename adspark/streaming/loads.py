@@ -1,148 +1,92 @@
 """Structured Streaming loads of newly landed extraction files.
 
-Both jobs read landing Parquet files as a file stream and apply each
-trigger with ``foreachBatch``. Spark's checkpoint records which files were
-taken, so a stopped query resumes with the next ones. Each trigger first
-lands its rows in the job's own copy of the landing table, under a
-partition named for the trigger's epoch and overwritten on a retry, so a
-repeated trigger never lands a row twice.
-
-A trigger is not an extraction batch: an extraction may be split over two
-triggers. The fact job therefore finds the earliest batch the trigger
-touches and re-applies that batch and every later one in full, in stamp
-order, from the landed copy; the target's rows from those batches are
-replaced, older rows are kept unless a re-applied batch's scope covers
-them. The entity job recomputes the histories of the ids a trigger
-touches from every snapshot landed for them, with runs taken over every
-landed stamp. A retried trigger lands the same rows again and recomputes
-the same versions, so nothing is duplicated and no interval inverts; a
-snapshot that arrives late is placed at its own time, so the history
-equals the one a batch load of all landed rows gives, whatever the split
-of files into triggers.
+A job reads the landing files of one table as a file stream and applies each
+trigger with ``foreachBatch``. Spark's checkpoint records which files were taken,
+so a stopped query resumes with the next ones.
+
+A trigger is not an extraction: one may be split over several triggers, a trigger
+may hold only some ads, and files may arrive late. Each trigger therefore first
+lands in the job's own copy of the landing table, as the content of its epoch, so
+a repeated trigger lands nothing twice. Then the recurring loads of
+:mod:`adspark.plans.jobs` bring the targets up to date with the copy: they find
+the batches that are new or have grown and redo only what these touch. Any split,
+order and restart ends in the tables that one load of everything gives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adspark.operators.batches import bucket_runs, bucket_summary, combine_summaries, runs_from_summary
-from adspark.plans import entities
-from adspark.plans.facts import batch_rows, load_fact, shape
+from adspark.plans import entities, jobs
 from adspark.plans.registry import ENTITIES, FACTS
-from adspark.operators.replace import replay_onto
 from adspark.session import scratch_dir
-from adspark.sources.sinks import overwrite_table, read_target, replace_partitions, staged
-from adspark.sources.tables import guarded_scan, table_path
+from adspark.sources.sinks import read_target
+from adspark.sources.tables import empty, guarded_scan, table_path
+from adspark.sources.versions import publish, read_published
 
 EPOCH = "_epoch"
+DEVICE_FACTS = ("device_report", "device_report_actions", "device_report_action_values", "device_report_conversions", "device_report_conversion_values")
 
 
-def _land(batch: DataFrame, epoch_id: int, landed: str) -> DataFrame:
-    """Write the trigger's rows under its epoch partition and return every landed row."""
-    (
-        batch.withColumn(EPOCH, F.lit(epoch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
-        .parquet(landed)
-    )
-    return batch.sparkSession.read.parquet(landed).drop(EPOCH)
+def land(batch: DataFrame, epoch_id: int, landed: str) -> DataFrame:
+    """Keep the trigger's rows as those of its epoch, and return every landed row."""
+    rows = batch.withColumn(EPOCH, F.lit(epoch_id))
+    publish(rows, landed, EPOCH, [epoch_id])
+    return read_published(batch.sparkSession, landed, rows.schema).drop(EPOCH)
 
 
-def apply_fact_trigger(batch: DataFrame, epoch_id: int, name: str, state: str, target: str) -> None:
-    """Apply one trigger of landing rows to fact ``name`` (a metric fact keeping ``run_id``).
+def apply_fact_trigger(batch: DataFrame, epoch_id: int, targets: dict[str, str], state: str) -> None:
+    """Apply one trigger of landing rows to the facts of their feed, given as name and path."""
+    if not batch.isEmpty():
+        jobs.apply_batches(land(batch, epoch_id, f"{state}/landed"), targets)
 
-    ``state`` holds the landed copy and the bucket summary of every landed
-    stamp. Batches are numbered from the summary, which stays small (one
-    row per 121 s of covered time), so a trigger reads back only the landed
-    rows from the first batch it touches onwards.
-    """
-    spark = batch.sparkSession
-    spec = FACTS[name]
-    if batch.isEmpty():
-        return
-    _land(batch, epoch_id, f"{state}/landed")
-    summary_path = f"{state}/buckets"
-    previous = guarded_scan(spark, summary_path)
-    fresh = bucket_summary(batch)
-    summary = staged(fresh if previous is None else combine_summaries(previous, fresh))
-    summary.write.mode("overwrite").parquet(summary_path)
-    runs = runs_from_summary(summary)
-    touched_runs = runs.join(fresh.select("bucket"), "bucket", "left_semi")
-    first_touched = touched_runs.agg(F.min("run_id")).first()[0]
-    cutoff_us = runs.where(F.col("run_id") == first_touched).agg(F.min("lo_us")).first()[0]
-    landed = spark.read.parquet(f"{state}/landed").drop(EPOCH)
-    redo = landed.where(F.col("_time_extracted") >= F.timestamp_micros(F.lit(cutoff_us)))
-    current = read_target(spark, target, spec.schema())
-    if current is None:
-        overwrite_table(load_fact(redo, spec), target, ["date"])
-        return
-    rows = batch_rows(redo, spec, runs)
-    new = shape(rows, spec)
-    new_span = rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    lo, hi = new_span["lo"], new_span["hi"]
-    old_rows = current.where(F.col("run_id") >= first_touched)
-    old_span = old_rows.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    lo_all = F.least(lo, F.coalesce(old_span["lo"], lo))
-    hi_all = F.greatest(hi, F.coalesce(old_span["hi"], hi))
-    held = current.where(F.col("date").between(lo_all, hi_all)).select("date")
-    touched = held.union(rows.select("date")).distinct()
-    part = current.join(touched, "date", "left_semi").where(F.col("run_id") < first_touched)
-    content = replay_onto(part, new, "account_id", "date", "run_id")
-    replace_partitions(spark, content.select(*spec.columns), target, spec.schema(), touched)
 
+def apply_entity_trigger(batch: DataFrame, epoch_id: int, name: str, target: str, state: str) -> None:
+    """Merge one trigger of snapshots into entity ``name``."""
+    if not batch.isEmpty():
+        jobs.apply_snapshots(land(batch, epoch_id, f"{state}/landed"), name, target)
 
-def stream_fact_load(
-    spark: SparkSession,
-    landing_dir: str,
-    glob: str,
-    target: str,
-    checkpoint: str,
-    name: str = "ad_report",
-    files_per_trigger: int = 1,
-) -> None:
-    """Load every landing file matching ``glob`` under ``landing_dir`` into fact ``name``.
 
-    Runs until the files present have been taken, then stops; calling it
-    again later takes only the files landed since.
+def take_new_files(spark: SparkSession, files: str, checkpoint: str, apply: Callable[[DataFrame, int], None], files_per_trigger: int = 1) -> bool:
+    """Give every file not taken yet to ``apply``, then stop; False when there is no such file or folder.
+
+    ``files`` is a glob, and calling again later takes only the files landed since.
     """
-    sample = spark.read.option("pathGlobFilter", glob).parquet(landing_dir)
-    state = f"{checkpoint.rstrip('/')}/state"
-    stream = (
-        spark.readStream.schema(sample.schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    sample = guarded_scan(spark, files)
+    if sample is None:
+        return False
+    stream = spark.readStream.schema(sample.schema).option("maxFilesPerTrigger", files_per_trigger).parquet(files)
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: apply_fact_trigger(df, epoch, name, state, target))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return True
+
 
+def table_files(base: str, name: str) -> str:
+    """A glob for a landing table, be it one file or a folder; a stream takes a single file only by a glob."""
+    path = table_path(base, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
-def apply_entity_trigger(batch: DataFrame, epoch_id: int, name: str, landed: str, target: str) -> None:
-    """Merge one trigger of snapshots into versioned entity ``name``."""
-    spark = batch.sparkSession
-    spec = ENTITIES[name]
-    schema = entities.entity_schema(spec)
-    if batch.isEmpty():
-        return
-    current = read_target(spark, target, schema)
-    rows = _land(batch, epoch_id, landed)
-    ids = batch.select(F.col(spec.key).alias(spec.key)).distinct()
-    runs = bucket_runs(rows)
-    mine = rows.join(ids, spec.key, "left_semi")
-    recomputed = entities.load_versioned(mine, spec, runs).select(*schema.fieldNames())
-    if current is None:
-        state = recomputed
-    else:
-        state = current.join(ids, spec.key, "left_anti").unionByName(recomputed)
-    overwrite_table(state, target)
+
+def stream_feed_load(spark: SparkSession, files: str, targets: dict[str, str], checkpoint: str, files_per_trigger: int = 1) -> bool:
+    """Load the landing files of one feed into several of its facts, given as name and path."""
+    state = f"{checkpoint.rstrip('/')}/state"
+    return take_new_files(spark, files, checkpoint, lambda df, epoch: apply_fact_trigger(df, epoch, targets, state), files_per_trigger)
+
+
+def stream_fact_load(
+    spark: SparkSession, landing_dir: str, glob: str, target: str, checkpoint: str, name: str = "ad_report", files_per_trigger: int = 1
+) -> bool:
+    """Load every landing file matching ``glob`` under ``landing_dir`` into fact ``name``."""
+    return stream_feed_load(spark, f"{landing_dir.rstrip('/')}/{glob}", {name: target}, checkpoint, files_per_trigger)
 
 
 def stream_entity_load(
@@ -153,49 +97,36 @@ def stream_entity_load(
     checkpoint: str,
     name: str = "custom_conversions_history",
     files_per_trigger: int = 1,
-) -> None:
+) -> bool:
     """Merge every snapshot file matching ``glob`` under ``landing_dir`` into entity ``name``."""
-    sample = spark.read.option("pathGlobFilter", glob).parquet(landing_dir)
-    landed = f"{checkpoint.rstrip('/')}/landed"
-    stream = (
-        spark.readStream.schema(sample.schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: apply_entity_trigger(df, epoch, name, landed, target))
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    state = f"{checkpoint.rstrip('/')}/state"
+    apply = lambda df, epoch: apply_entity_trigger(df, epoch, name, target, state)
+    return take_new_files(spark, f"{landing_dir.rstrip('/')}/{glob}", checkpoint, apply, files_per_trigger)
 
 
-def _landing_dir_and_glob(base: str, table: str) -> tuple[str, str]:
-    path = table_path(base, table)
-    folder, _, file = path.rpartition("/")
-    return folder, file
+def _read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    out = read_target(spark, path, schema)
+    return empty(spark, schema) if out is None else out
 
 
 def stream_fact_load_query(spark: SparkSession, base: str) -> DataFrame:
     """Stream the ad insights landing table into the ad_report fact and read the result back."""
-    spec = FACTS["ad_report"]
-    work = scratch_dir(spark, "stream-ad-report")
-    folder, glob = _landing_dir_and_glob(base, spec.landing)
-    target = f"{work}/ad_report"
-    stream_fact_load(spark, folder, glob, target, f"{work}/checkpoint")
-    out = read_target(spark, target, spec.schema())
-    return spark.createDataFrame([], spec.schema()) if out is None else out
+    spec, work = FACTS["ad_report"], scratch_dir(spark, "stream-ad-report")
+    stream_feed_load(spark, table_files(base, spec.landing), {spec.name: f"{work}/ad_report"}, f"{work}/checkpoint")
+    return _read_back(spark, f"{work}/ad_report", spec.schema())
+
+
+def stream_device_load_query(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the device insights landing table into all five device facts and read the metric fact back."""
+    spec, work = FACTS["device_report"], scratch_dir(spark, "stream-device")
+    targets = {name: f"{work}/{name}" for name in DEVICE_FACTS}
+    stream_feed_load(spark, table_files(base, spec.landing), targets, f"{work}/checkpoint")
+    return _read_back(spark, targets[spec.name], spec.schema())
 
 
 def stream_entity_load_query(spark: SparkSession, base: str) -> DataFrame:
     """Stream custom conversion snapshots into their versioned history and read it back."""
-    spec = ENTITIES["custom_conversions_history"]
-    schema: T.StructType = entities.entity_schema(spec)
-    work = scratch_dir(spark, "stream-custom-conversions")
-    folder, glob = _landing_dir_and_glob(base, spec.landing)
-    target = f"{work}/custom_conversions_history"
-    stream_entity_load(spark, folder, glob, target, f"{work}/checkpoint")
-    out = read_target(spark, target, schema)
-    return spark.createDataFrame([], schema) if out is None else out
+    spec, work = ENTITIES["custom_conversions_history"], scratch_dir(spark, "stream-custom-conversions")
+    folder, _, file = table_files(base, spec.landing).rpartition("/")
+    stream_entity_load(spark, folder, file, f"{work}/history", f"{work}/checkpoint")
+    return _read_back(spark, f"{work}/history", entities.entity_schema(spec))

@@ -16,8 +16,9 @@ from adspark.plans import entities, facts, jobs, reports
 from adspark.plans.registry import ENTITIES, FACTS
 from adspark.plans.specs import Conversion, Field, RegexFilter
 from adspark.plans.sql import reference_sql
-from adspark.sources.sinks import overwrite_table, read_target, replace_partitions
+from adspark.sources.sinks import overwrite_table, read_target
 from adspark.sources.tables import table_path
+from adspark.sources.versions import publish, read_notes
 
 
 def _split_landing(spark, data_dir, scratch, table):
@@ -61,10 +62,52 @@ def test_replaced_partitions_may_end_up_empty(spark, scratch):
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("date", T.DateType())])
     rows = spark.createDataFrame([(1, date(2026, 4, 1)), (2, date(2026, 4, 2)), (3, date(2026, 4, 3))], schema)
     target = os.path.join(scratch, "t")
-    overwrite_table(rows, target, ["date"])
-    touched = rows.select("date").where("date < '2026-04-03'")
-    replace_partitions(spark, rows.where("n = 2"), target, schema, touched)
+    publish(rows, target, "date")
+    publish(rows.where("n = 2"), target, "date", [date(2026, 4, 1), date(2026, 4, 2)])
     assert sorted(r["n"] for r in read_target(spark, target, schema).collect()) == [2, 3]
+    publish(rows.where("n = 0"), target, "date")
+    assert read_target(spark, target, schema).count() == 0
+
+
+def test_a_load_that_stops_halfway_leaves_the_table_as_it_was(spark, scratch):
+    rows = spark.range(5).withColumn("date", F.lit(date(2026, 4, 1)))
+    target = os.path.join(scratch, "t")
+    publish(rows, target, "date", notes=spark.range(1))
+    fails = F.when(F.col("id") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="stop"):
+        publish(rows.withColumn("id", fails), target, "date", notes=spark.range(9))
+    with pytest.raises(Exception, match="stop"):
+        publish(rows.limit(1), target, "date", notes=spark.range(9).withColumn("id", fails))
+    assert read_target(spark, target, rows.schema).count() == 5 and read_notes(spark, target).count() == 1
+
+
+@pytest.mark.parametrize(("table", "name"), [("insights_ad", "ad_report"), ("insights_device", "device_report"), ("insights_device", "device_report_actions")])
+def test_late_and_growing_batches_are_applied(spark, data_dir, scratch, table, name):
+    base = os.path.join(data_dir, "sf0.001")
+    batches = assign_batches(spark.read.parquet(table_path(base, table)), name="_batch")
+    last, target = batches.agg(F.max("_batch")).first()[0], os.path.join(scratch, name)
+    half = F.pmod(F.hash("ad_id"), F.lit(2)) == 0
+    late = F.col("_batch") == last // 2
+    for step, landed in enumerate([~late & ((F.col("_batch") < last) | half), ~late, F.lit(True)]):
+        folder = os.path.join(scratch, str(step))
+        batches.where(landed).drop("_batch").write.parquet(table_path(folder, table))
+        jobs.run_fact_load(spark, folder, target, name)
+    missing, extra = compare(read_target(spark, target, FACTS[name].schema()), duck(base), reference_sql(name))
+    assert not missing and not extra
+
+
+def test_history_job_merges_new_runs_and_rebuilds_ids_with_late_snapshots(spark, data_dir, scratch):
+    base, table, name = os.path.join(data_dir, "sf0.001"), "creative_snapshots", "creative_history"
+    runs = assign_batches(spark.read.parquet(table_path(base, table)), name="_batch")
+    last, target = runs.agg(F.max("_batch")).first()[0], os.path.join(scratch, name)
+    late = F.col("_batch") == last // 3
+    for step, landed in enumerate([~late & (F.col("_batch") < last // 2), ~late & (F.col("_batch") < last - 3), ~late, F.lit(True), F.lit(True)]):
+        folder = os.path.join(scratch, str(step))
+        runs.where(landed).drop("_batch").write.parquet(table_path(folder, table))
+        jobs.run_entity_load(spark, folder, target, name)
+    missing, extra = compare(read_target(spark, target, entities.entity_schema(ENTITIES[name])), duck(base), reference_sql(name))
+    assert not missing and not extra
+    assert spark.read.parquet(os.path.join(target, "loads")).count() == 4
 
 
 def test_fact_job_is_a_no_op_without_landing_table(spark, scratch):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 from oracle import compare, duck
 
@@ -65,8 +67,9 @@ def test_retried_fact_trigger_changes_nothing(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     landing = spark.read.parquet(table_path(source, "insights_ad"))
     state, target = os.path.join(scratch, "state"), os.path.join(scratch, "target")
-    loads.apply_fact_trigger(landing, 0, "ad_report", state, target)
-    loads.apply_fact_trigger(landing, 0, "ad_report", state, target)
+    loads.apply_fact_trigger(landing, 0, {"ad_report": target}, state)
+    loads.apply_fact_trigger(landing, 0, {"ad_report": target}, state)
+    assert spark.read.parquet(os.path.join(state, "landed", "loads")).count() == 2
     got = read_target(spark, target, FACTS["ad_report"].schema())
     missing, extra = compare(got, duck(source), reference_sql("ad_report"))
     assert not missing and not extra
@@ -85,3 +88,43 @@ def test_entity_stream_in_any_order_ends_in_the_batch_history(spark, data_dir, s
     got = read_target(spark, target, entities.entity_schema(ENTITIES["custom_conversions_history"]))
     missing, extra = compare(got, duck(source), reference_sql("custom_conversions_history"))
     assert not missing and not extra
+
+
+@pytest.mark.parametrize("order", [(2, 0, 3, 1), (3, 2, 1, 0)])
+def test_device_stream_in_any_order_ends_in_all_five_facts(spark, data_dir, scratch, order):
+    """Files cut extractions by stamp and by ad, arrive late and across restarts; one fact table stores no batch numbers."""
+    source, table = os.path.join(data_dir, "sf0.001"), "insights_device"
+    files = split_into_files(spark, source, table, scratch, 2)
+    halves = []
+    for i, file in enumerate(files):
+        rows = spark.read.parquet(file)
+        for odd in (0, 1):
+            tmp = os.path.join(scratch, f"half-{i}-{odd}")
+            rows.where(F.pmod(F.hash("ad_id"), F.lit(2)) == odd).coalesce(1).write.parquet(tmp)
+            halves += glob.glob(os.path.join(tmp, "*.parquet"))
+    halves = [halves[i] for i in order]
+    folder = table_path(os.path.join(scratch, "landing"), table)
+    targets = {name: os.path.join(scratch, name) for name in loads.DEVICE_FACTS}
+    found = loads.table_files(os.path.join(scratch, "landing"), table)
+    assert not loads.stream_feed_load(spark, found, targets, os.path.join(scratch, "checkpoint"))
+    for first, last in ((0, 1), (1, 4)):
+        land(halves, folder, first, last, table)
+        assert loads.stream_feed_load(spark, found, targets, os.path.join(scratch, "checkpoint"), files_per_trigger=2)
+    con = duck(source)
+    for name, path in targets.items():
+        missing, extra = compare(read_target(spark, path, FACTS[name].schema()), con, reference_sql(name))
+        assert not missing and not extra, name
+
+
+def test_late_snapshots_of_one_id_change_the_runs_of_others(spark, scratch):
+    """Made-up snapshots: the late one joins two runs, so the other id keeps only its newest version of both."""
+    at = lambda s: datetime(2026, 4, 1) + timedelta(seconds=s)
+    schema = "account_id string, id string, name string, _time_extracted timestamp"
+    first = spark.createDataFrame([("1", "a", "v1", at(0)), ("1", "a", "v2", at(200))], schema)
+    late = spark.createDataFrame([("1", "b", "w", at(100))], schema)
+    state, target = os.path.join(scratch, "state"), os.path.join(scratch, "target")
+    name = "custom_conversions_history"
+    for epoch, rows in enumerate((first, late)):
+        loads.apply_entity_trigger(rows, epoch, name, target, state)
+    got = read_target(spark, target, entities.entity_schema(ENTITIES[name]))
+    assert sorted((r["id"], r["name"], r["is_current"]) for r in got.collect()) == [("a", "v2", True), ("b", "w", True)]
