@@ -19,6 +19,9 @@ the row count.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,20 +39,21 @@ def _bucket(us: Column, width: int) -> Column:
     return ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
-def bucket_summary(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def bucket_summary(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS, feeds: tuple[str, ...] = ()) -> DataFrame:
     """Per stamp bucket: first and last stamp in micros and the row count.
 
-    NULL stamps form one bucket with NULL bounds.
+    NULL stamps form one bucket with NULL bounds. ``feeds`` names the column, if
+    any, that tells apart feeds which share the table but are extracted on their own.
     """
     us = F.unix_micros(F.col(ts))
     return (
-        df.select(us.alias("_us"))
-        .groupBy(_bucket(F.col("_us"), _width(gap_seconds)).alias("bucket"))
+        df.select(us.alias("_us"), *feeds)
+        .groupBy(*feeds, _bucket(F.col("_us"), _width(gap_seconds)).alias("bucket"))
         .agg(F.min("_us").alias("lo_us"), F.max("_us").alias("hi_us"), F.count(F.lit(1)).alias("rows"))
     )
 
 
-def bucket_runs(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def bucket_runs(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_SECONDS, feeds: tuple[str, ...] = ()) -> DataFrame:
     """Map each stamp bucket to its ``run_id``.
 
     Columns: bucket, lo_us, hi_us, rows, run_id. NULL stamps sort first and
@@ -57,13 +61,13 @@ def bucket_runs(df: DataFrame, ts: str = STAMP, gap_seconds: int = DEFAULT_GAP_S
     rows would; so they share the run id equal to their number, and later
     runs are shifted by it.
     """
-    return runs_from_summary(bucket_summary(df, ts, gap_seconds), gap_seconds)
+    return runs_from_summary(bucket_summary(df, ts, gap_seconds, feeds), gap_seconds, feeds)
 
 
-def runs_from_summary(summary: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def runs_from_summary(summary: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, feeds: tuple[str, ...] = ()) -> DataFrame:
     """Number the batches of a bucket summary; see :func:`bucket_runs`."""
     width = _width(gap_seconds)
-    order = Window.orderBy(F.col("bucket").asc_nulls_first())
+    order = Window.partitionBy(*feeds).orderBy(F.col("bucket").asc_nulls_first())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_hi = F.lag("hi_us").over(order)
     starts = F.when(F.col("bucket").isNull(), F.col("rows")).when(
@@ -80,15 +84,17 @@ def assign_batches(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     runs: DataFrame | None = None,
     name: str = "run_id",
+    feeds: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``df`` with a column ``name`` giving each row's batch number."""
-    runs = bucket_runs(df, ts, gap_seconds) if runs is None else runs
+    """``df`` with a column ``name`` giving each row's batch number, per feed where ``feeds`` names one."""
+    runs = bucket_runs(df, ts, gap_seconds, feeds) if runs is None else runs
     bucket = _bucket(F.unix_micros(F.col(ts)), _width(gap_seconds))
     keyed = df.withColumn("_bucket", bucket)
     # At most one row per 121 s of the covered time span (64k rows for 90
     # days, 2.6M for ten years), whatever the number of landed rows.
-    mapping = F.broadcast(runs.select(F.col("bucket").alias("_bucket"), F.col("run_id").alias(name)))
-    return keyed.join(mapping, keyed["_bucket"].eqNullSafe(mapping["_bucket"]), "left").drop("_bucket")
+    mapping = F.broadcast(runs.select(F.col("bucket").alias("_bucket"), F.col("run_id").alias(name), *[F.col(f).alias(f"_of_{f}") for f in feeds]))
+    same = reduce(and_, [keyed[f].eqNullSafe(mapping[f"_of_{f}"]) for f in feeds], keyed["_bucket"].eqNullSafe(mapping["_bucket"]))
+    return keyed.join(mapping, same, "left").drop("_bucket", *[f"_of_{f}" for f in feeds])
 
 
 def extraction_gaps(

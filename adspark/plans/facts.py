@@ -74,15 +74,15 @@ def invalid(spec: FactSpec) -> Column:
     return reduce(or_, missing, F.lit(False))
 
 
-def batch_rows(landing: DataFrame, spec: FactSpec, runs: DataFrame | None = None, checked: list[FactSpec] | None = None) -> DataFrame:
+def batch_rows(landing: DataFrame, spec: FactSpec, runs: DataFrame | None = None, checked: list[FactSpec] | None = None, run: str | None = None) -> DataFrame:
     """Landing rows with ``run_id``, the parsed ``date`` and the scope account.
 
     A row that breaks the spec, or any of ``checked``, fails the load, also
-    when a later batch replaces it.
+    when a later batch replaces it. ``run`` names a column that already numbers the batches.
     """
     optional = {c: "string" for c in (*OPTIONAL_SOURCE_COLUMNS, *landing_columns(spec))}
     df = ensure_columns(landing, optional)
-    df = assign_batches(df, runs=runs)
+    df = assign_batches(df, runs=runs) if run is None else df.withColumnRenamed(run, "run_id")
     scope = F.col("account_id") if spec.scope_as_text else to_long("account_id")
     date = parse_date("date_start")
     for s in checked or [spec]:
@@ -147,6 +147,22 @@ def replayed_rows(landing: DataFrame, specs: list[FactSpec]) -> DataFrame:
     return replay_survivors(rows, SCOPE_ACCOUNT, "date", "run_id")
 
 
+def replayed_feeds(landing: DataFrame, specs: list[FactSpec]) -> DataFrame:
+    """As :func:`replayed_rows` for a landing table that several feeds share, all in one replay.
+
+    Every feed has batches and scopes of its own, so its name goes with both into
+    the keys. A fact is then ``shape(feed_rows(rows, spec), spec)``.
+    """
+    own = {s.feed_column for s in specs}
+    optional = {c: "string" for s in specs for c in (*OPTIONAL_SOURCE_COLUMNS, *landing_columns(s)) if c not in own}
+    landing = ensure_columns(landing, optional)
+    rows = batch_rows(assign_batches(landing, name="_run", feeds=("breakdown",)), specs[0], checked=specs, run="_run")
+    account = F.when(F.col(SCOPE_ACCOUNT).isNotNull(), F.struct("breakdown", SCOPE_ACCOUNT))
+    rows = rows.withColumns({SCOPE_ACCOUNT: account, "run_id": F.struct("breakdown", "run_id")})
+    kept = replay_survivors(rows, SCOPE_ACCOUNT, "date", "run_id")
+    return kept.withColumn("run_id", F.col("run_id.run_id")).drop(*own)
+
+
 def typed(spec: FactSpec, names: list[str]) -> list[Column]:
     """The spec's typed output columns ``names``, computed from batch rows."""
     return [_column(n, spec, F.current_timestamp()) for n in names]

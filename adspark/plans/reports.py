@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adspark.functions.columns import concat_hash, iso_date_part, local_datetime, name_piece, post_url
 from adspark.operators.explode import element_total
@@ -24,10 +25,18 @@ from adspark.plans import entities, facts
 from adspark.plans.creatives import creative_utm
 from adspark.plans.registry import ENTITIES, FACTS
 from adspark.plans.specs import Conversion, Field, RegexFilter, ReportConfig
-from adspark.sources.tables import ensure_columns, read_landing
+from adspark.session import scratch_dir
+from adspark.sources.tables import empty, ensure_columns, read_landing
+from adspark.sources.versions import publish, read_published
 
 TAXONOMY_DEPTH = 5
 EPOCH = "1970-01-01"
+STORED_REPORT = (
+    "date date, ad_id string, ad_name string, ad_set_id string, ad_set_name string, campaign_id string, campaign_name string, "
+    "account_id string, account_name string, creative_id string, image_url string, campaign_start_date date, "
+    "campaign_end_date date, cost double, clicks long, impressions long, conversions double, last_synced_at timestamp, "
+    "last_data_date date, _row_id string"
+)
 
 
 # Aggregations and pivots.
@@ -91,11 +100,6 @@ def references(config: ReportConfig, names: tuple[str, ...]) -> bool:
     return any(pattern.search(t) for t in texts)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Replace the report table; column comments travel in the Parquet schema."""
-    df.write.mode("overwrite").parquet(path)
-
-
 # Entity hierarchy.
 
 def _key(c: str) -> Column:
@@ -504,11 +508,16 @@ def build_ad_report_incremental(
     """The fixed 20-column ad report for dates past the watermark, merged on (date, ad_id).
 
     ``campaigns`` carries the kept snapshot's ``start_time`` and
-    ``stop_time``; ``creatives`` holds each creative's newest snapshot.
+    ``stop_time``; ``creatives`` holds each creative's newest snapshot. Where
+    ``fact`` has a column ``last_data_date`` (the last date of the load that
+    reports a row), the report takes it from there, else from all new rows.
     """
     inc = after_watermark(fact, target, lookback_days)
+    if "last_data_date" not in fact.columns:
+        inc = inc.withColumn("last_data_date", inc.agg(F.max("date")).scalar())
     stats = inc.groupBy("ad_id", "date").agg(
-        F.sum("spend").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")
+        F.sum("spend").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"),
+        F.max("last_data_date").alias("last_data_date"),
     )
     rows = join_hierarchy(stats, ads, ad_sets, ensure_columns(campaigns, {"start_time": "string", "stop_time": "string"}), accounts)
     cr = creatives.select(F.col("id").cast("string").alias("_cr"), F.col("image_url"))
@@ -533,7 +542,7 @@ def build_ad_report_incremental(
         "impressions",
         F.lit(None).cast("double").alias("conversions"),
         local_datetime(synced, tz).alias("last_synced_at"),
-        inc.agg(F.max("date")).scalar().alias("last_data_date"),
+        "last_data_date",
         concat_hash(F.col("date"), F.col("ad_id")).alias("_row_id"),
     )
     return out if target is None else merge_upsert(target, out, ["date", "ad_id"])
@@ -545,8 +554,8 @@ def newest_creatives(landing: DataFrame) -> DataFrame:
     return latest_per_key(df, ["id"], [F.col("_time_extracted").desc(), F.col("image_url").desc_nulls_last()])
 
 
-def report_ad_incremental(spark: SparkSession, base: str, target: DataFrame | None = None, tz: str = "UTC") -> DataFrame:
-    """One incremental run of the fixed ad report against ``target`` (empty by default)."""
+def report_entities(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Ads, ad sets, campaigns with their times, accounts and newest creatives, as the incremental report takes them."""
     campaign_spec = ENTITIES["campaign_history"]
     campaigns_landing = read_landing(spark, base, campaign_spec.landing)
     creatives_landing = read_landing(spark, base, ENTITIES["creative_history"].landing)
@@ -560,13 +569,52 @@ def report_ad_incremental(spark: SparkSession, base: str, target: DataFrame | No
         if creatives_landing is not None
         else spark.createDataFrame([], "id string, image_url string")
     )
-    return build_ad_report_incremental(
-        facts.ad_report(spark, base),
-        entities.ad_history(spark, base),
-        entities.ad_set_history(spark, base),
-        campaigns,
-        entities.account_history(spark, base),
-        creatives,
-        target,
-        tz,
-    )
+    return entities.ad_history(spark, base), entities.ad_set_history(spark, base), campaigns, entities.account_history(spark, base), creatives
+
+
+def report_ad_incremental(spark: SparkSession, base: str, target: DataFrame | None = None, tz: str = "UTC") -> DataFrame:
+    """One incremental run of the fixed ad report against ``target`` (empty by default)."""
+    return build_ad_report_incremental(facts.ad_report(spark, base), *report_entities(spark, base), target, tz)
+
+
+# The stored incremental report.
+
+def first_reported(rows: DataFrame) -> DataFrame:
+    """Of numbered batch rows, those dated after everything that earlier batches reached, with ``last_data_date``.
+
+    A report that follows every batch writes a date when the first batch reaches
+    past its watermark to it. No earlier batch has rows that late, so what the fact
+    then holds for the date are this batch's own rows; later restatements come too
+    late. The whole sequence of runs is thus one pass over the rows.
+    """
+    batches = rows.groupBy("run_id").agg(F.max("date").alias("last_data_date"))
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per batch
+    reached = batches.withColumn("_reached", F.max("last_data_date").over(earlier))
+    late = F.col("_reached").isNull() | (F.col("date") > F.col("_reached"))
+    return rows.join(reached, "run_id").where(late).drop("_reached")
+
+
+def refresh_ad_report(spark: SparkSession, base: str, path: str, tz: str = "UTC") -> bool:
+    """Add to the stored report at ``path`` every date that landed batches have reached since the last run.
+
+    Dates up to the stored watermark, the greatest ``last_data_date``, stay as they
+    were reported. The stored table is created if absent and changes in one step.
+    Returns False, changing nothing, when the landing table is missing.
+    """
+    spec = FACTS["ad_report"]
+    landing = read_landing(spark, base, spec.landing)
+    if landing is None:
+        return False
+    rows = first_reported(facts.batch_rows(landing, spec))
+    fact = rows.select(*facts.typed(spec, ["ad_id", "date", "spend", "clicks", "impressions", "_loaded_at"]), "last_data_date")
+    stored = read_published(spark, path, T.StructType.fromDDL(STORED_REPORT))
+    new = build_ad_report_incremental(after_watermark(fact, stored), *report_entities(spark, base), tz=tz)
+    # No stored row has a date after the watermark, so the merge on date and ad only inserts.
+    publish(new.select(*INCREMENTAL_COLUMNS), path, "date", [])
+    return True
+
+
+def report_ad_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The stored ad report after following every landed batch from an empty start."""
+    path, schema = scratch_dir(spark, "ad-report"), T.StructType.fromDDL(STORED_REPORT)
+    return read_published(spark, path, schema) if refresh_ad_report(spark, base, path) else empty(spark, schema)

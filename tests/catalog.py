@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adspark.plans import analyses, creatives, entities, extractions, facts, operations, reports
+from adspark.plans import analyses, creatives, entities, extractions, facts, operations, performance, reports
 from adspark.streaming import loads
 
 FACT_QUERIES = [
@@ -32,7 +32,13 @@ OPERATION_QUERIES = [
     "rows_in_scope", "join_campaign_account", "current_rows",
 ]
 
+PERFORMANCE_QUERIES = [
+    "creative_version_performance", "hierarchy_gaps", "breakdown_reconciliation", "account_reach_overlap",
+    "custom_conversion_performance",
+]
+
 QUERIES = {
+    **{n: getattr(performance, n) for n in PERFORMANCE_QUERIES},
     **{n: getattr(facts, n) for n in FACT_QUERIES},
     **{n: getattr(entities, n) for n in ENTITY_QUERIES},
     **{n: getattr(analyses, f"{n}_query") for n in ANALYSIS_QUERIES},
@@ -44,11 +50,13 @@ QUERIES = {
     "report_ad": reports.report_ad,
     "report_monthly_campaign": reports.report_monthly_campaign,
     "report_ad_incremental": reports.report_ad_incremental,
+    "report_ad_refresh": reports.report_ad_refresh,
 }
 
 # Reference SQL of each query; the streaming loads end in their batch counterparts.
 SQL_OF = {name: name for name in QUERIES}
 STREAMS = {"stream_fact_load": (loads.stream_fact_load_query, "ad_report"),
+           "stream_device_load": (loads.stream_device_load_query, "device_report"),
            "stream_entity_load": (loads.stream_entity_load_query, "custom_conversions_history")}
 # Sinks write a table and read it back; the result equals the query they write.
 SINKS = {"append_rows": (operations.append_rows_query, "typed_projection"),
