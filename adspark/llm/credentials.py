@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from adspark.llm.storage import saved, table
+from adspark.llm.storage import saved, table, without_clashes
 
 SCOPE = 300
 VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -84,7 +84,8 @@ def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     pick = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("kind_no") + 1)
     known = found.withColumn("role", pick([k.role for k in KINDS])).withColumn("weak", pick([bool(k.needs) for k in KINDS]))
     before = W.partitionBy("row_no").orderBy("start", "kind_no").rowsBetween(W.unboundedPreceding, -1)
-    after = W.partitionBy("row_no").orderBy("start", "kind_no").rowsBetween(1, W.unboundedFollowing)
+    # Counted from the end, this window grows row by row, too, instead of being read anew for each row.
+    after = W.partitionBy("row_no").orderBy(F.desc("start"), F.desc("kind_no")).rowsBetween(W.unboundedPreceding, -1)
     strong = lambda c: F.when(~F.col("weak"), F.col(c))
     covered = F.coalesce(F.max(strong("end")).over(before) > F.col("start"), F.lit(False)) | F.coalesce(F.min(strong("start")).over(after) < F.col("end"), F.lit(False))
     known = known.withColumn("covered", covered).filter("not (weak and covered)").drop("covered")
@@ -114,6 +115,7 @@ def redacted(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Overlapping spans are replaced once. n_chars, where there is such a column, is the new length.
     """
+    given, docs = docs.columns, without_clashes(docs, "__id", "__hash", "__spans")
     found = find_secrets(docs, scope).filter(F.size("spans") > 0).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.first("spans").alias("__spans"))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
     text = F.expr("""
@@ -125,7 +127,7 @@ def redacted(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     out = joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*docs.columns).toDF(*given)
 
 
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:

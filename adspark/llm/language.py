@@ -19,12 +19,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm.storage import table
+from adspark.llm.storage import table, without_clashes
 
 UNKNOWN = "und"
 BUCKET_BITS = 14
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 800
+#: Longest part of a text that training takes; it starts at a place chosen by a hash.
+SAMPLE_CHARACTERS = 16_384
 #: Share of the texts of each length in learned languages that is given up to reject the others.
 REJECTED_SHARE = 0.0005
 CALIBRATING_PIECES = 20_000
@@ -52,6 +54,11 @@ def _frequencies(texts: list[str]) -> np.ndarray:
     return rows
 
 
+def _scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """Mean score of each text's subwords per language."""
+    return np.stack([np.bincount(found, minlength=len(weights)) @ weights / len(found) for found in map(subwords, texts)])
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     grown = np.exp(scores - scores.max(axis=1, keepdims=True))
     return grown / grown.sum(axis=1, keepdims=True)
@@ -115,11 +122,12 @@ def fit(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64,
             embedding -= step * 50 * (x.T @ back)
     folded = (embedding @ weights).astype(np.float64)
     wanted = np.array([languages.index(y) for _, y in held])
-    short = np.concatenate([_frequencies([t for t, _ in held]), _frequencies(_pieces([t for t, _ in held], rng))]) @ folded + bias
+    texts = [t for t, _ in held]
+    short = _scores(texts + _pieces(texts, rng), folded) + bias
     loss = lambda heat: -np.log(_softmax(short / heat)[np.arange(len(short)), np.tile(wanted, 2)] + 1e-12).mean()
     temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
     model = LanguageModel(languages, folded, bias.astype(np.float64), temperature)
-    return replace(model, thresholds=_thresholds(model, [t for t, _ in held], rng))
+    return replace(model, thresholds=_thresholds(model, texts, rng))
 
 
 def _thresholds(model: LanguageModel, texts: list[str], rng: np.random.Generator) -> tuple[float, ...]:
@@ -142,6 +150,7 @@ def sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Data
     """(text, lang) of about ``per_language`` documents of each language, chosen by a hash of their doc_id.
 
     Only the language column is counted; one small row per language reaches the driver.
+    Of a text longer than SAMPLE_CHARACTERS the sample holds that much, from anywhere in it.
     """
     known = labelled.filter("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -149,7 +158,9 @@ def sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Data
         return known.select("text", "lang")
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
     place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 11) / F.lit(2.0**53)
-    return known.filter(place < share[F.col("lang")]).select("text", "lang")
+    beyond = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
+    part = F.col("text").substr((1 + F.pmod(F.hash("text"), beyond)).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    return known.filter(place < share[F.col("lang")]).select(part.alias("text"), "lang")
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -176,11 +187,12 @@ def accepted(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     learns from ``labelled``, or from the documents themselves. An empty table,
     or one without a label, keeps nothing that needs a label to be recognised.
     """
-    model = train(docs if labelled is None else labelled)
+    given, model = docs.columns, train(docs if labelled is None else labelled)
+    docs = without_clashes(docs, "__language")
     found = predict(F.col("text"), model)
     digits = F.least(F.length(F.bin(F.length("text"))), F.lit(len(model.thresholds) - 1))
     least = F.array(*map(F.lit, model.thresholds))[digits]
-    return docs.withColumn("__language", found).filter((F.col("__language.lang_pred") != UNKNOWN) & (F.col("__language.score") >= least)).select(*docs.columns)
+    return docs.withColumn("__language", found).filter((F.col("__language.lang_pred") != UNKNOWN) & (F.col("__language.score") >= least)).select(*docs.columns).toDF(*given)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from adspark.llm.storage import saved, table
+from adspark.llm.storage import saved, table, without_clashes
 from adspark.session import scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -160,35 +160,45 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block: int =
     return mix, sized, parts.join(slots(docs.sparkSession, mix), ["source_no", "block"]).drop("source_no", "block")
 
 
-def _cut(text: str, starts: list[int], sizes: list[int]) -> str:
-    """The given runs of words of ``text``, in order, each with the white space behind it; the first word also has what stands before it."""
-    edges = [0, *[m.start() for m in re.finditer(WORD, text)][1:], len(text)]
-    return "".join(text[edges[s] : edges[s + n]] for s, n in sorted(zip(starts, sizes)))
+def _cut(text: str, starts: list[int], sizes: list[int]) -> list[str]:
+    """The given runs of words of ``text``, in order, each with the white space behind it; runs that touch are one.
+
+    The first word of the text also has what stands before it.
+    """
+    edges, runs = [0, *[m.start() for m in re.finditer(WORD, text)][1:], len(text)], []
+    for start, size in sorted(zip(starts, sizes)):
+        if runs and runs[-1][1] == start:
+            runs[-1][1] += size
+        else:
+            runs.append([start, start + size])
+    return [text[edges[low] : edges[high]] for low, high in runs]
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The documents as the mixture takes them, with the same columns.
 
-    A document appears once for each pass over its source that takes part of
-    it; its text is then those parts, in their order, and n_chars, where there
-    is such a column, their length. What the mixture does not take is left out.
+    Each pass over a source that takes part of a document gives one row for every
+    unbroken stretch it takes, so no text has gaps; n_chars, where there is such a
+    column, is its length. What the mixture does not take is left out.
     Rows without a doc_id, or with the same one, are documents of their own.
     The documents are written once, as their row numbers must not change between the two reads.
     """
-    columns, folder = docs.columns, scratch_dir(docs.sparkSession, "mixture")
+    given, folder = docs.columns, scratch_dir(docs.sparkSession, "mixture")
+    docs = without_clashes(docs, ROW, "__from", "__words", "pass")
+    columns = docs.columns
     numbered(docs).write.parquet(folder)
     docs = docs.sparkSession.read.parquet(folder)
     _, _, taken = mixture(docs, weights)
     runs = taken.groupBy(ROW, "pass").agg(F.collect_list("from_word").alias("__from"), F.collect_list("words").alias("__words")).drop("pass")
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("array<string>")
     def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([_cut(t, list(s), list(n)) for t, s, n in zip(texts, starts, sizes)], dtype=object)
 
-    out = docs.join(runs, ROW).withColumn("text", cut("text", "__from", "__words"))
+    out = docs.join(runs, ROW).withColumn("text", F.explode(cut("text", "__from", "__words")))
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*columns)
+    return out.select(*columns).toDF(*given)
 
 
 def mixed_words(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,11 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def without_clashes(df: DataFrame, *taken: str) -> DataFrame:
+    """``df`` with columns renamed that bear a name in ``taken``; ``toDF`` with its own column names turns them back."""
+    return df.toDF(*(f"{c}__given" if c.lower() in taken else c for c in df.columns))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no recomputation."""
     checkpoint_root(df.sparkSession)
