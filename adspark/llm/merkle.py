@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from collections import Counter
 from hashlib import blake2b
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words of the passages of a paragraph; the last size repeats. Short first passages give short texts more than one leaf.
-PASSAGE_WORDS = (1, 2, 4, 8)
+#: A passage ends after every word whose checksum divides by this, so that an inserted word moves no later border.
+PASSAGE_WORDS = 8
+#: Passages without such a word are cut after so many words.
+LONGEST = 32
+#: It also ends after these words of a paragraph, which gives short texts more than one leaf.
+FIRST_ENDS = (1, 3)
 LEAF_DIGITS = 6
 
 
@@ -25,11 +30,11 @@ def _digest(data: bytes) -> bytes:
 
 def _paragraph(text: str) -> tuple[bytes, str]:
     """Digest of a paragraph over its passages, and the short digests of these."""
-    words, at, turn, leaves = text.split(" "), 0, 0, []
-    while at < len(words):
-        size = PASSAGE_WORDS[min(turn, len(PASSAGE_WORDS) - 1)]
-        leaves.append(_digest(" ".join(words[at : at + size]).encode("utf-8", "replace")))
-        at, turn = at + size, turn + 1
+    words = text.encode("utf-8", "replace").split(b" ")
+    ends = {i for i, word in enumerate(words, 1) if crc32(word) % PASSAGE_WORDS == 0} | {n for n in FIRST_ENDS if n < len(words)} | {len(words)}
+    ends = sorted(ends)
+    ends = [end for low, high in zip([0, *ends], ends) for end in (*range(low + LONGEST, high, LONGEST), high)]
+    leaves = [_digest(b" ".join(words[low:high])) for low, high in zip([0, *ends], ends)]
     return _digest(b"".join(leaves)), "".join(leaf.hex()[:LEAF_DIGITS] for leaf in leaves)
 
 
