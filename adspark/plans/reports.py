@@ -11,6 +11,7 @@ selected field or filter uses them.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,16 +78,19 @@ def filter_regex(df: DataFrame, rules: tuple[RegexFilter, ...]) -> DataFrame:
     return df
 
 
-def _field_column(f: Field) -> Column:
-    meta = {"comment": f.description or f.name}
-    return F.expr(f.expression).cast(f.type).alias(f.name, metadata=meta)
+def _field_column(f: Field, of: Callable[[Column], DataFrame]) -> Column:
+    """The field's typed value; ``of`` selects a column, which tells its own type. Fractions are rounded to integers, not cut."""
+    value = F.expr(f.expression)
+    if f.type == "bigint" and isinstance(of(value).schema[0].dataType, T.FractionalType):
+        value = F.round(value)
+    return value.cast(f.type).alias(f.name, metadata={"comment": f.description or f.name})
 
 
 def configured_rollup(df: DataFrame, config: ReportConfig) -> DataFrame:
     """Group by every selected dimension and evaluate every selected metric."""
     dims = config.selected(config.dimensions)
     metrics = config.selected(config.metrics)
-    out = df.groupBy(*[_field_column(d) for d in dims]).agg(*[_field_column(m) for m in metrics])
+    out = df.groupBy(*[_field_column(d, df.select) for d in dims]).agg(*[_field_column(m, df.agg) for m in metrics])
     if not (config.active and config.model_active):
         out = out.limit(0)
     return out
@@ -147,14 +151,14 @@ def join_campaign_account(stats: DataFrame, campaigns: DataFrame, accounts: Data
     return out.join(acc, out["_ca"] == acc["_a"], "left").drop("_ca", "_a")
 
 
-def join_creative_images(creatives: DataFrame, images: DataFrame) -> DataFrame:
+def join_creative_images(creatives: DataFrame, images: DataFrame, newest_by: str = "effective_from") -> DataFrame:
     """Newest image per hash (the part of its id after ``:``) joined to each creative.
 
     NULL never matches NULL: the creative side defaults to '' and the image
     side to '999'.
     """
     img = images.withColumn("_hash", F.try_element_at(F.split("id", ":", -1), F.lit(2)))
-    newest = latest_per_key(img, ["_hash"], [F.col("effective_from").desc(), F.col("_row_id").desc()])
+    newest = latest_per_key(img, ["_hash"], [F.col(newest_by).desc(), F.col("_row_id").desc()])
     right = newest.select(
         F.coalesce(F.col("_hash"), F.lit("999")).alias("_h"),
         F.col("permalink_url").alias("image_permalink_url"),
@@ -191,6 +195,29 @@ AD_REPORT_CONFIG = ReportConfig(
     conversions=(Conversion("purchase", "purchase"),),
 )
 
+#: One row per ad and day with the creative it shows, its image and what it led to.
+CREATIVE_REPORT_CONFIG = ReportConfig(
+    dimensions=(
+        _f("date", "date"),
+        _f("ad_id", "string"),
+        *[_f(name, "string") for name in ("ad_name", "ad_set_name", "campaign_name", "account_name")],
+        _f("campaign_start_date", "date"),
+        _f("campaign_end_date", "date"),
+        *[_f(name, "string") for name in ("creative_id", "post_id", "post_body", "image_permalink_url", "utm_campaign")],
+        _f("has_actions", "boolean"),
+        _f("has_action_values", "boolean"),
+    ),
+    metrics=(
+        _f("cost", "double", "sum(cost)"),
+        _f("clicks", "bigint", "sum(clicks)"),
+        _f("impressions", "bigint", "sum(impressions)"),
+        _f("actions_link_click", "double", "sum(actions_link_click)"),
+        _f("action_values_purchase", "double", "sum(action_values_purchase)"),
+    ),
+    conversions=(Conversion("link_click", "link_click"), Conversion("purchase", "purchase")),
+    image_order="updated_time",
+)
+
 CREATIVE_FIELDS = ("post_id", "post_body", "post_url", "image_permalink_url", "image_url_128", "utm_campaign")
 
 
@@ -278,10 +305,14 @@ def ad_report_rows(inputs: AdReportInputs, config: ReportConfig) -> DataFrame:
         rows = ensure_columns(rows, {"start_time": "string", "stop_time": "string"}).withColumns(
             {"campaign_start_date": iso_date_part("start_time"), "campaign_end_date": iso_date_part("stop_time")}
         )
-    if inputs.creatives is not None and references(config, CREATIVE_FIELDS):
+    if references(config, ("has_actions", "has_action_values")):
+        rows = rows.withColumns({"has_actions": F.lit(config.actions), "has_action_values": F.lit(config.action_values)})
+    if inputs.creatives is None:
+        rows = ensure_columns(rows, {name: "string" for name in CREATIVE_FIELDS})
+    elif references(config, CREATIVE_FIELDS):
         creatives = inputs.creatives
         if inputs.images is not None:
-            creatives = join_creative_images(creatives, inputs.images)
+            creatives = join_creative_images(creatives, inputs.images, config.image_order)
         creatives = ensure_columns(creatives, {"image_permalink_url": "string", "image_url_128": "string"})
         if inputs.creative_utms is not None:
             creatives = creatives.join(inputs.creative_utms.select("id", "utm_campaign"), "id", "left")
@@ -322,7 +353,7 @@ def build_ad_report(inputs: AdReportInputs, config: ReportConfig = AD_REPORT_CON
     return configured_rollup(rows, config)
 
 
-def ad_report_inputs(spark: SparkSession, base: str, with_creatives: bool = False) -> AdReportInputs:
+def ad_report_inputs(spark: SparkSession, base: str, with_creatives: bool = False, with_dates: bool = False) -> AdReportInputs:
     creatives = images = utms = None
     if with_creatives:
         landing = read_landing(spark, base, ENTITIES["creative_history"].landing)
@@ -344,7 +375,7 @@ def ad_report_inputs(spark: SparkSession, base: str, with_creatives: bool = Fals
         action_values=loaded[2],
         ads=entities.ad_history(spark, base),
         ad_sets=entities.ad_set_history(spark, base),
-        campaigns=entities.campaign_history(spark, base),
+        campaigns=timed_campaigns(spark, base) if with_dates else entities.campaign_history(spark, base),
         accounts=entities.account_history(spark, base),
         creatives=creatives,
         images=images,
@@ -355,10 +386,18 @@ def ad_report_inputs(spark: SparkSession, base: str, with_creatives: bool = Fals
 
 def report_ad(spark: SparkSession, base: str, config: ReportConfig = AD_REPORT_CONFIG) -> DataFrame:
     """The configurable ad report over the loads of the landing tables under ``base``."""
-    inputs = ad_report_inputs(spark, base, with_creatives=references(config, CREATIVE_FIELDS))
+    dates = references(config, ("campaign_start_date", "campaign_end_date"))
+    inputs = ad_report_inputs(spark, base, with_creatives=references(config, CREATIVE_FIELDS), with_dates=dates)
     return build_ad_report(inputs, config)
 
 
+def report_ad_creative(spark: SparkSession, base: str) -> DataFrame:
+    """The ad report per ad and day with creative, image, tracking campaign and campaign dates, written as a table and read back."""
+    report, path = report_ad(spark, base, CREATIVE_REPORT_CONFIG), scratch_dir(spark, "creative-report")
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # The monthly campaign report.
 
 MONTHLY_CAMPAIGN_CONFIG = ReportConfig(
@@ -554,22 +593,22 @@ def newest_creatives(landing: DataFrame) -> DataFrame:
     return latest_per_key(df, ["id"], [F.col("_time_extracted").desc(), F.col("image_url").desc_nulls_last()])
 
 
+def timed_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Current campaigns with the start and stop times of the snapshot kept for each."""
+    spec = ENTITIES["campaign_history"]
+    landing = read_landing(spark, base, spec.landing)
+    return entities.campaign_history(spark, base) if landing is None else entities.load_overwrite(landing, spec, carry=("start_time", "stop_time"))
+
+
 def report_entities(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """Ads, ad sets, campaigns with their times, accounts and newest creatives, as the incremental report takes them."""
-    campaign_spec = ENTITIES["campaign_history"]
-    campaigns_landing = read_landing(spark, base, campaign_spec.landing)
     creatives_landing = read_landing(spark, base, ENTITIES["creative_history"].landing)
-    campaigns = (
-        entities.load_overwrite(campaigns_landing, campaign_spec, carry=("start_time", "stop_time"))
-        if campaigns_landing is not None
-        else entities.campaign_history(spark, base)
-    )
     creatives = (
         newest_creatives(creatives_landing)
         if creatives_landing is not None
         else spark.createDataFrame([], "id string, image_url string")
     )
-    return entities.ad_history(spark, base), entities.ad_set_history(spark, base), campaigns, entities.account_history(spark, base), creatives
+    return entities.ad_history(spark, base), entities.ad_set_history(spark, base), timed_campaigns(spark, base), entities.account_history(spark, base), creatives
 
 
 def report_ad_incremental(spark: SparkSession, base: str, target: DataFrame | None = None, tz: str = "UTC") -> DataFrame:

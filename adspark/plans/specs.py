@@ -149,6 +149,7 @@ class ReportConfig:
     campaign_delimiter: str = "|"
     ad_set_delimiter: str = "_"
     timezone: str = "UTC"
+    image_order: str = "effective_from"
 
     def selected(self, fields: tuple[Field, ...]) -> list[Field]:
         """Fields flagged default, then those flagged active; each name once."""

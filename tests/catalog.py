@@ -51,6 +51,7 @@ QUERIES = {
     "report_monthly_campaign": reports.report_monthly_campaign,
     "report_ad_incremental": reports.report_ad_incremental,
     "report_ad_refresh": reports.report_ad_refresh,
+    "report_ad_creative": reports.report_ad_creative,
 }
 
 # Reference SQL of each query; the streaming loads end in their batch counterparts.

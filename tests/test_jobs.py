@@ -186,6 +186,13 @@ def test_unknown_ads_keep_null_names_and_allow_lists_remove_them(spark, data_dir
     assert excluded.where("campaign_name IS NULL OR campaign_name LIKE '%EU%'").count() == 0
 
 
+def test_configured_fractions_are_rounded_to_integers(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    metrics = tuple(Field(n, t, e, default=True) for n, t, e in (("up", "bigint", "max(2.5D)"), ("down", "bigint", "max(-2.5D)"), ("near", "bigint", "max(1.4D)"), ("kept", "bigint", "max(9007199254740993)")))
+    config = replace(reports.AD_REPORT_CONFIG, dimensions=(Field("day", "date", "date", default=True),), metrics=metrics, regexp_filters=())
+    assert {r[1:] for r in reports.report_ad(spark, base, config).collect()} == {(3, -3, 1, 9007199254740993)}
+
+
 def test_incremental_report_skips_dates_at_or_before_the_watermark(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     first = reports.report_ad_incremental(spark, base)
