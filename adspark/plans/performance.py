@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adspark.functions.columns import safe_divide
 from adspark.operators.explode import element_total
 from adspark.plans import entities, facts
 from adspark.plans.registry import FACTS
-from adspark.sources.tables import empty, read_landing
+from adspark.sources.tables import empty, ensure_columns, read_landing
 
 CUSTOM_CONVERSION = "offsite_conversion.custom."
 #: Daily breakdown facts that the ad fact is compared with.
 BREAKDOWNS = ("device", "region", "age", "gender", "dma", "platform")
+AUDIENCE = (
+    "date date, account_id long, breakdown string, segment string, spend double, clicks long, impressions long, "
+    "purchases double, ctr double, cost_per_purchase double, spend_share double"
+)
+#: From an ad up to its account: snapshot table, its key, and what it adds; ``_link`` is the key of the next.
+LINKS = (
+    ("ad_snapshots", "id", {"ad_name": "name", "effective_status": "effective_status", "_link": "adset_id"}),
+    ("adset_snapshots", "id", {"ad_set_id": "id", "ad_set_name": "name", "_link": "campaign_id"}),
+    ("campaign_snapshots", "id", {"campaign_id": "id", "campaign_name": "name", "_link": "account_id"}),
+    ("account_snapshots", "account_id", {"account_id": "account_id", "account_name": "name"}),
+)
 
 
 def as_of_days(versions: DataFrame, days: DataFrame, key: str, values: list[str]) -> DataFrame:
@@ -157,3 +169,77 @@ def custom_conversion_performance(spark: SparkSession, base: str) -> DataFrame:
         "conversion_id", "name", "account_id", F.coalesce("is_defined", F.lit(False)).alias("is_defined"),
         "total_value", F.coalesce("ad_count", F.lit(0)).alias("ad_count"), "first_date", "last_date",
     )
+
+
+def monthly_audience_report(spark: SparkSession, base: str) -> DataFrame:
+    """How each account's monthly spend, clicks and purchases divide over the segments of every breakdown.
+
+    One replay serves all the feeds that share the landing table, and purchases are
+    totalled per landed row from its JSON. Rows without a segment form one of their own.
+    """
+    specs = [s for s in FACTS.values() if s.landing == "insights_breakdown_month"]
+    landing = read_landing(spark, base, specs[0].landing)
+    if landing is None:
+        return empty(spark, T.StructType.fromDDL(AUDIENCE))
+    measures, feeds = ["spend", "clicks", "impressions"], sorted({s.feed for s in specs})
+    rows = facts.replayed_feeds(landing.where(F.col("breakdown").isin(feeds)), specs).select(
+        *facts.typed(specs[0], ["date", "account_id", *measures]), "breakdown", F.col("breakdown_value").alias("segment"),
+        element_total("actions", "value", "purchase").alias("purchases"),
+    )
+    key = ["date", "account_id", "breakdown"]
+    out = rows.groupBy(*key, "segment").agg(*[F.sum(c).alias(c) for c in (*measures, "purchases")])
+    return out.withColumns({
+        "ctr": safe_divide("clicks", "impressions") * 100,
+        "cost_per_purchase": safe_divide("spend", "purchases"),
+        "spend_share": safe_divide("spend", F.sum("spend").over(Window.partitionBy(*key))) * 100,
+    })
+
+
+def dated_versions(snapshots: DataFrame, key: str, at: Column, day: Column, values: dict[str, str]) -> DataFrame:
+    """One row per ``key`` with its snapshots by day (``_days``) and its earliest one (``_first``).
+
+    ``at`` orders an entity's snapshots, NULL first, and ``day`` is its date as text.
+    Only a day's last snapshot is kept, so an entity's list is no longer than the days
+    on which it was sent. Ties go to the snapshot extracted last.
+    """
+    version = F.struct(*[F.col(c).alias(out) for out, c in values.items()]).alias("version")
+    extracted = F.unix_micros("_time_extracted")
+    sent = snapshots.select(
+        F.col(key).cast("string").alias("_key"), day.alias("day"),
+        F.struct(at.alias("at"), extracted.alias("sent"), version).alias("_late"), F.struct(at.alias("at"), (-extracted).alias("sent"), version).alias("_early"),
+    )
+    days = sent.where("_key IS NOT NULL").groupBy("_key", "day").agg(F.max("_late").alias("_late"), F.min("_early").alias("_early"))
+    newest = F.struct("day", F.col("_late.version").alias("version"))
+    return days.groupBy("_key").agg(F.sort_array(F.collect_list(newest)).alias("_days"), F.min("_early")["version"].alias("_first"))
+
+
+def join_valid(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_valid``, the version of the entity ``key`` names that held on the row's date, by an equi-join.
+
+    Before the entity's first day its earliest version counts; an unknown entity gives NULL.
+    """
+    until = F.filter("_days", lambda v: v["day"].isNull() | (v["day"] <= F.col("date").cast("string")))
+    valid = F.coalesce(F.try_element_at(until, F.lit(-1))["version"], F.col("_first"))
+    return rows.join(versions, rows[key] == versions["_key"], "left").withColumn("_valid", valid).drop("_key", "_days", "_first")
+
+
+def report_ad_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each ad's daily results under the status, names and parents that were valid on the day.
+
+    Renaming, moving or pausing something leaves earlier days as they were. A link
+    that leads nowhere gives NULLs from there on up, so total cost stays the ad fact's.
+    """
+    measures = {"cost": "spend", "clicks": "clicks", "impressions": "impressions"}
+    out = facts.ad_report(spark, base).groupBy("date", "ad_id").agg(*[F.sum(c).alias(name) for name, c in measures.items()])
+    out = out.withColumn("_link", F.col("ad_id"))
+    for table, key, values in LINKS:
+        landing = read_landing(spark, base, table)
+        needed = {**dict.fromkeys((key, "updated_time", *values.values()), "string"), "_time_extracted": "timestamp"}
+        snapshots = ensure_columns(empty(spark, T.StructType([])) if landing is None else landing, needed)
+        at, day = F.col("updated_time"), F.substring("updated_time", 1, 10)
+        if table == "account_snapshots":  # accounts carry no time of change
+            at, day = F.unix_micros("_time_extracted"), F.date_from_unix_date(F.floor(F.unix_seconds("_time_extracted") / 86_400).cast("int")).cast("string")
+        out = join_valid(out, dated_versions(snapshots, key, at, day, values), "_link").drop("_link")
+        out = out.withColumns({name: F.col("_valid")[name] for name in values}).drop("_valid")
+    named = [name for _, _, values in LINKS for name in values if name != "_link"]
+    return out.select("date", "ad_id", *named, *measures)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adspark.plans import analyses, creatives, entities, extractions, facts, operations, performance, reports
+from adspark.plans import analyses, creatives, entities, extractions, facts, operations, performance, quality, reports
 from adspark.streaming import loads
 
 FACT_QUERIES = [
@@ -34,7 +34,7 @@ OPERATION_QUERIES = [
 
 PERFORMANCE_QUERIES = [
     "creative_version_performance", "hierarchy_gaps", "breakdown_reconciliation", "account_reach_overlap",
-    "custom_conversion_performance",
+    "custom_conversion_performance", "monthly_audience_report", "report_ad_as_of",
 ]
 
 QUERIES = {
@@ -43,6 +43,8 @@ QUERIES = {
     **{n: getattr(entities, n) for n in ENTITY_QUERIES},
     **{n: getattr(analyses, f"{n}_query") for n in ANALYSIS_QUERIES},
     **{n: getattr(operations, f"{n}_query") for n in OPERATION_QUERIES},
+    "landing_quality": quality.landing_quality,
+    "restatement_lag": quality.restatement_lag,
     "extraction_batches": extractions.extraction_batches,
     "extraction_gaps": extractions.extraction_gaps_query,
     "latest_batch_load": facts.latest_batch_load,
