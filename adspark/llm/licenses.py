@@ -12,35 +12,55 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adspark.llm.storage import saved, table
 
-#: Short forms in which authors commonly name a licence, by family.
+#: Sentences by which authors and standard file headers name a licence, by family, as words in lower case.
 NOTICES = {
-    "apache": ("licensed under the apache license version 2.0", "distributed under the apache software license", "apache 2.0 license applies to this file"),
-    "bsd": ("licensed under the bsd license", "released under the bsd 3-clause license", "redistribution and use in source and binary forms with or without modification are permitted"),
+    "agpl": ("licensed under the gnu affero general public license version 3", "under the terms of the gnu affero general public license as published by the free software foundation"),
+    "apache": (
+        "licensed under the apache license version 2.0", "distributed under the apache software license", "apache 2.0 license applies to this file",
+        "licensed to the apache software foundation under one or more contributor license agreements",
+    ),
+    "bsd": (
+        "licensed under the bsd license", "released under the bsd 3-clause license", "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    ),
     "creative-commons": ("licensed under cc by 4.0", "licensed under cc by-nc 4.0", "licensed under cc by-sa 4.0", "this work is licensed under a creative commons attribution license"),
-    "gpl": ("this work is licensed under the gnu general public license version 3", "you can redistribute it under the terms of the gnu general public license", "released under the gnu gpl"),
-    "mit": ("released under the mit license", "licensed under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    "eclipse": ("made available under the terms of the eclipse public license 2.0", "released under the eclipse public license"),
+    "gpl": (
+        "this work is licensed under the gnu general public license version 3", "you can redistribute it under the terms of the gnu general public license", "released under the gnu gpl",
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    ),
+    "isc": ("released under the isc license", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    "lgpl": ("licensed under the gnu lesser general public license version 2.1", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    "mit": (
+        "released under the mit license", "licensed under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ),
     "mpl": ("subject to the terms of the mozilla public license version 2.0", "released under the mozilla public license"),
     "proprietary": ("all rights reserved no part may be reproduced without permission", "proprietary and confidential unauthorized copying is prohibited"),
+    "public-domain": ("this is free and unencumbered software released into the public domain", "dedicated to the public domain under cc0 1.0"),
 }
 #: Names and set phrases that are a notice by themselves, by family. They count only in full and in order, as a part of so few words says little.
 SHORT = {
+    "agpl": ("gnu affero general public license", "gnu agpl", "agplv3", "agpl-3.0"),
     "apache": ("apache license", "apache software license", "apache 2.0", "apache-2.0"),
     "bsd": ("bsd license", "bsd 2-clause", "bsd 3-clause", "bsd-2-clause", "bsd-3-clause"),
     "creative-commons": ("creative commons attribution", "creative commons license", "cc by 4.0", "cc by-nc", "cc by-nd", "cc by-sa"),
+    "eclipse": ("eclipse public license", "epl 2.0", "epl-2.0"),
     "gpl": ("gnu general public license", "gnu gpl", "gpl license", "gplv2", "gplv3"),
+    "isc": ("isc license",),
+    "lgpl": ("gnu lesser general public license", "gnu lgpl", "lgplv3", "lgpl-2.1", "lgpl-3.0"),
     "mit": ("mit license",),
     "mpl": ("mozilla public license", "mpl 2.0", "mpl-2.0"),
     "proprietary": ("all rights reserved", "proprietary and confidential"),
+    "public-domain": ("cc0 1.0", "cc0-1.0"),
 }
 #: Paragraphs that share words with notices but are none.
 OTHERS = (
@@ -51,6 +71,8 @@ OTHERS = (
 UNKNOWN = "unknown"
 SPLIT = r"[^a-z0-9.-]+"
 COVERED = 0.6
+#: Lines over which a notice may be wrapped; the sentences above fit.
+WRAPPED = 3
 
 
 def terms(words: list[str]) -> set[str]:
@@ -110,44 +132,89 @@ def cue_words() -> list[str]:
     return sorted(cues)
 
 
-def find_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
-    """(doc_id, paragraph, family, score, covered) for each paragraph that carries a licence notice.
+def passages(text: Column, wrapped: int = WRAPPED) -> Column:
+    """(paragraph, lines, line) for each line of a text and for each run of up to ``wrapped`` lines that reads on across the breaks.
 
-    ``paragraph`` counts lines from 0, ``score`` is the probability of the
-    family, and ``covered`` the largest share of a template's words in the
-    paragraph, 1 where a short form stands there. Null and empty texts have no notice; repeated rows are each
-    reported; a null doc_id stays null; an empty table gives an empty result.
+    A line reads on where it has words, no closing punctuation and a line with words below it.
+    """
+    lines = F.split(text, "\n")
+    below = [F.slice(lines, n + 1, F.size(lines)).alias(f"l{n}") for n in range(wrapped)]
+
+    def runs(at: Column, row: Column) -> Column:
+        out, joined, goes_on = [], row["l0"], F.lit(True)
+        for n in range(wrapped):
+            if n:
+                goes_on = goes_on & row[f"l{n - 1}"].rlike(r"[^\s.!?:;]\s*$") & F.coalesce(row[f"l{n}"].rlike(r"\S"), F.lit(False))
+                joined = F.concat_ws(" ", joined, row[f"l{n}"])
+            out.append(F.when(goes_on, F.struct(at.alias("paragraph"), F.lit(n + 1).alias("lines"), joined.alias("line"))))
+        return F.array_compact(F.array(*out))
+
+    return F.flatten(F.transform(F.arrays_zip(*below), lambda row, at: runs(at, row)))
+
+
+def find_licenses(docs: DataFrame, model: LicenseModel | None = None, wrapped: int = WRAPPED) -> DataFrame:
+    """(doc_id, paragraph, family, score, covered, lines) for each paragraph that carries a licence notice.
+
+    A paragraph is a line, or up to ``wrapped`` ``lines`` that read on where no shorter
+    part of them gives the same family. ``paragraph`` counts lines from 0, ``score`` is
+    the probability of the family, and ``covered`` the largest share of a template's
+    words in the paragraph, 1 where a short form stands there; no other family's may be larger. Besides the likeliest
+    family, those count that are named in full and likelier than no notice at all; their
+    score leaves other families out. Null and empty texts have no notice; repeated rows
+    are each reported; a null doc_id stays null; an empty table gives an empty result.
     """
     spark, model = docs.sparkSession, model or train()
-    cue = r"(?<![a-z0-9.-])(?:" + "|".join(map(re.escape, cue_words())) + r")(?![a-z0-9-]|\.+[a-z0-9-])"
-    lines = docs.filter(F.lower("text").rlike(cue)).select(F.monotonically_increasing_id().alias("row_no"), "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    words = F.filter(F.split(F.lower("line"), SPLIT), lambda w: F.length(F.rtrim(w, F.lit("."))) > 0)
+    cues = "|".join(map(re.escape, cue_words())).replace("license", "licen[sc]e")
+    cue = r"(?<![a-z0-9.-])(?:" + cues + r")(?![a-z0-9-]|\.+[a-z0-9-])"
+    # The rows are numbered before they are taken apart, so that all lines of a text share one number.
+    rows = docs.filter(F.lower("text").rlike(cue)).select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
+    lines = rows.select("row_no", "doc_id", F.inline(passages(F.col("text"), wrapped)))
+    plain = F.replace(F.lower("line"), F.lit("licence"), F.lit("license"))
+    words = F.filter(F.split(plain, SPLIT), lambda w: F.length(F.rtrim(w, F.lit("."))) > 0)
     # As the output of explode, the words are made once for all comparisons.
-    cued = lines.filter(F.lower("line").rlike(cue)).select("row_no", "doc_id", "paragraph", F.explode(F.array(F.transform(words, lambda w: F.rtrim(w, F.lit("."))))).alias("words"))
-    found = saved(cued.filter(reduce(or_, (_share(F.col("words"), name) >= COVERED for name in NOTICES))))
+    key = ["row_no", "doc_id", "paragraph", "lines"]
+    cued = lines.filter(F.lower("line").rlike(cue)).select(*key, F.explode(F.array(F.transform(words, lambda w: F.rtrim(w, F.lit("."))))).alias("words"))
+    compared = cued.select(*key, "words", F.explode(F.array(compare_templates(F.col("words")))).alias("shares"))
+    found = saved(compared.filter(F.exists("shares", lambda s: s["covered"] >= COVERED)))
     pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
-    key = ["row_no", "doc_id", "paragraph"]
     weights = spark.createDataFrame([(t, list(w)) for t, w in model.weights.items()], "term string, weight array<double>")
     scored = found.select(*key, F.explode(F.array_distinct(F.concat("words", pairs))).alias("term")).join(F.broadcast(weights), "term")
-    sums = [(F.sum(F.col("weight")[i]) + F.lit(b)).alias(f"s{i}") for i, b in enumerate(model.bias)]
-    total = scored.groupBy(*key).agg(*sums)
-    scores = [F.col(f"s{i}") for i in range(len(model.classes))]
-    top = F.greatest(*scores)
-    chance = 1 / sum((F.exp(s - top) for s in scores[1:]), F.exp(scores[0] - top))
-    family = F.coalesce(*(F.when(s == top, F.lit(c)) for s, c in zip(scores, model.classes)))
-    predicted = total.select("row_no", "paragraph", family.alias("family"), chance.alias("score")).filter((F.col("family") != UNKNOWN) & (F.col("score") >= model.threshold))
-    return predicted.join(found, ["row_no", "paragraph"]).select("doc_id", "paragraph", "family", "score", _covered(F.col("words"), F.col("family")).alias("covered")).filter(F.col("covered") >= COVERED)
-
-
-def _covered(words: Column, family: Column) -> Column:
-    """Largest share of the words of one of the family's templates that occur among ``words``; 1 with a short form."""
-    return F.coalesce(*(F.when(family == name, _share(words, name)) for name in NOTICES))
-
-
-def _share(words: Column, family: str) -> Column:
-    share = lambda text: F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(set(text.split())))))) / len(set(text.split()))
-    named = F.array_join(words, " ").rlike("(?:^| )(?:" + "|".join(map(re.escape, SHORT[family])) + ")(?: |$)")
-    return F.when(named, 1.0).otherwise(F.greatest(*map(share, NOTICES[family]), F.lit(0.0)))
+    sums = scored.groupBy(*key).agg(F.array(*[F.sum(F.col("weight")[i]) + F.lit(b) for i, b in enumerate(model.bias)]).alias("sums"))
+    total = sums.withColumn("top", F.array_max("sums")).withColumn("all", F.aggregate("sums", F.lit(0.0), lambda t, s: t + F.exp(s - F.col("top"))))
+    each = total.select("row_no", "paragraph", "lines", "top", "all", F.element_at("sums", -1).alias("unknown"), F.posexplode("sums").alias("class", "sum"))
+    likeliest = F.col("sum") == F.col("top")
+    predicted = each.filter(F.col("class") < len(model.classes) - 1).select(
+        "row_no", "paragraph", "lines", likeliest.alias("likeliest"), F.array(*map(F.lit, model.classes))[F.col("class")].alias("family"),
+        F.when(likeliest, 1 / F.col("all")).otherwise(1 / (1 + F.exp(F.col("unknown") - F.col("sum")))).alias("score"),
+    ).filter(F.col("score") >= model.threshold)
+    best = F.array_max(F.transform("shares", lambda s: s["covered"])).alias("best")
+    shares = found.select(*key, best, F.inline("shares").alias("family", "named", "covered"))
+    # Families share many words, so the likeliest one must also be the one whose templates fit best.
+    fits = F.col("named") | (F.col("likeliest") & (F.col("covered") >= COVERED) & (F.col("covered") == F.col("best")))
+    confirmed = predicted.join(shares, ["row_no", "paragraph", "lines", "family"]).filter(fits)
+    # A run of lines adds nothing where a shorter one within it already shows the family.
+    near = Window.partitionBy("row_no", "family").orderBy("paragraph").rangeBetween(0, wrapped - 1)
+    inner = lambda other: (other["lines"] < F.col("lines")) & (other["paragraph"] + other["lines"] <= F.col("paragraph") + F.col("lines"))
+    shown = confirmed.withColumn("_near", F.collect_list(F.struct("paragraph", "lines")).over(near)).filter(~F.exists("_near", inner))
+    return shown.select("doc_id", "paragraph", "family", "score", "covered", "lines")
+
+
+def compare_templates(words: Column) -> Column:
+    """(family, named, covered) for every family.
+
+    ``named`` tells whether one of its short forms stands among ``words``, in full and in
+    order; ``covered`` is then 1, and else the largest share of the words of one of its
+    sentences that occur.
+    """
+    texts = lambda values: F.array(*map(F.lit, values))
+    families = F.array(*[
+        F.struct(F.lit(f).alias("family"), texts(f" {t} " for t in SHORT[f]).alias("names"), F.array(*(texts(sorted(set(t.split()))) for t in NOTICES[f])).alias("sentences"))
+        for f in NOTICES
+    ])
+    line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    named = lambda f: F.exists(f["names"], lambda name: F.contains(line, name))
+    share = lambda f: F.array_max(F.transform(f["sentences"], lambda s: F.size(F.array_intersect(words, s)) / F.size(s)))
+    return F.transform(families, lambda f: F.struct(f["family"].alias("family"), named(f).alias("named"), F.when(named(f), 1.0).otherwise(share(f)).alias("covered")))
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
