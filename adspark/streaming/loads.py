@@ -51,17 +51,24 @@ def apply_entity_trigger(batch: DataFrame, epoch_id: int, name: str, target: str
         jobs.apply_snapshots(land(batch, epoch_id, f"{state}/landed"), name, target)
 
 
-def take_new_files(spark: SparkSession, files: str, checkpoint: str, apply: Callable[[DataFrame, int], None], files_per_trigger: int = 1) -> bool:
+def take_new_files(spark: SparkSession, files: str, checkpoint: str, apply: Callable[[DataFrame, int], None], files_per_trigger: int | None = None) -> bool:
     """Give every file not taken yet to ``apply``, then stop; False when there is no such file or folder.
 
     ``files`` is a glob, and calling again later takes only the files landed since.
+    One trigger takes all files that wait, unless ``files_per_trigger`` limits it: every
+    trigger costs a look at the whole landed copy, so a backlog taken in pieces of a fixed
+    size would cost the square of its length. Spark deals a trigger out as any other table,
+    so its size needs no limit.
     """
     sample = guarded_scan(spark, files)
     if sample is None:
         return False
-    stream = spark.readStream.schema(sample.schema).option("maxFilesPerTrigger", files_per_trigger).parquet(files)
+    reader = spark.readStream.schema(sample.schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(apply)
+        reader.parquet(files)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
         .trigger(availableNow=True)
         .start()
@@ -76,14 +83,14 @@ def table_files(base: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_feed_load(spark: SparkSession, files: str, targets: dict[str, str], checkpoint: str, files_per_trigger: int = 1) -> bool:
+def stream_feed_load(spark: SparkSession, files: str, targets: dict[str, str], checkpoint: str, files_per_trigger: int | None = None) -> bool:
     """Load the landing files of one feed into several of its facts, given as name and path."""
     state = f"{checkpoint.rstrip('/')}/state"
     return take_new_files(spark, files, checkpoint, lambda df, epoch: apply_fact_trigger(df, epoch, targets, state), files_per_trigger)
 
 
 def stream_fact_load(
-    spark: SparkSession, landing_dir: str, glob: str, target: str, checkpoint: str, name: str = "ad_report", files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, glob: str, target: str, checkpoint: str, name: str = "ad_report", files_per_trigger: int | None = None
 ) -> bool:
     """Load every landing file matching ``glob`` under ``landing_dir`` into fact ``name``."""
     return stream_feed_load(spark, f"{landing_dir.rstrip('/')}/{glob}", {name: target}, checkpoint, files_per_trigger)
@@ -96,7 +103,7 @@ def stream_entity_load(
     target: str,
     checkpoint: str,
     name: str = "custom_conversions_history",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> bool:
     """Merge every snapshot file matching ``glob`` under ``landing_dir`` into entity ``name``."""
     state = f"{checkpoint.rstrip('/')}/state"

@@ -63,6 +63,22 @@ def test_fact_stream_resumes_and_ends_in_the_batch_result(spark, data_dir, scrat
     assert not missing and not extra
 
 
+def test_files_that_wait_are_loaded_together(spark, scratch):
+    """Three made-up files make one load of each fact, and a file that lands later makes the next."""
+    schema = "ad_id string, account_id string, date_start string, device_platform string, clicks string, impressions string, spend string, actions string, tenant string, _time_extracted timestamp"
+    folder, found = table_path(scratch, "insights_device"), loads.table_files(scratch, "insights_device")
+    targets = {name: os.path.join(scratch, name) for name in loads.DEVICE_FACTS}
+    for days, done in ((range(1, 4), 1), (range(4, 5), 2)):
+        for day in days:
+            row = (str(day), "7", f"2026-04-{day:02d}", "mobile", "1", "2", "0.5", None, "t", datetime(2026, 4, day, 12))
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+        assert loads.stream_feed_load(spark, found, targets, os.path.join(scratch, "checkpoint"))
+        for path in targets.values():
+            assert spark.read.parquet(os.path.join(path, "loads")).select("load").distinct().count() == done
+    got = read_target(spark, targets["device_report"], FACTS["device_report"].schema())
+    assert sorted(r["ad_id"] for r in got.collect()) == ["1", "2", "3", "4"]
+
+
 def test_retried_fact_trigger_changes_nothing(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     landing = spark.read.parquet(table_path(source, "insights_ad"))
@@ -82,9 +98,9 @@ def test_entity_stream_in_any_order_ends_in_the_batch_history(spark, data_dir, s
     files = [files[2], files[0], files[3], files[1]]
     landing, target, checkpoint = (os.path.join(scratch, n) for n in ("landing", "target", "checkpoint"))
     land(files, landing, 0, 3, table)
-    loads.stream_entity_load(spark, landing, f"{table}-*.parquet", target, checkpoint)
+    loads.stream_entity_load(spark, landing, f"{table}-*.parquet", target, checkpoint, files_per_trigger=1)
     land(files, landing, 3, 4, table)
-    loads.stream_entity_load(spark, landing, f"{table}-*.parquet", target, checkpoint)
+    loads.stream_entity_load(spark, landing, f"{table}-*.parquet", target, checkpoint, files_per_trigger=1)
     got = read_target(spark, target, entities.entity_schema(ENTITIES["custom_conversions_history"]))
     missing, extra = compare(got, duck(source), reference_sql("custom_conversions_history"))
     assert not missing and not extra
