@@ -30,19 +30,20 @@ def _loads(spark: SparkSession, path: str) -> DataFrame | None:
     return guarded_scan(spark, f"{path.rstrip('/')}/loads", T.StructType.fromDDL(LOADS))
 
 
-def publish(df: DataFrame, path: str, column: str | None = None, replaced: list | None = None, notes: DataFrame | None = None) -> None:
+def publish(df: DataFrame, path: str, column: str | None = None, replaced: list | None = None, notes: DataFrame | None = None, gather: bool = True) -> None:
     """Replace parts of the table at ``path`` by the rows of ``df``, in one step.
 
     ``column`` holds the part of each row; ``replaced`` lists the parts that ``df``
     has the whole content of, including those left without rows. Without it ``df``
-    replaces the whole table. ``df`` may read the table itself.
+    replaces the whole table. ``df`` may read the table itself. Each part's rows are
+    gathered into few files; where ``df`` is all one part, ``gather=False`` saves that shuffle.
     """
     spark, path, load = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
     before = _loads(spark, path)
     number = 1 + ((before.agg(F.max("number")).first()[0] or 0) if before is not None else 0)
     folder = f"{path}/rows/load={load}"
     if column:
-        df.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        (df.hint("rebalance", column) if gather else df).write.partitionBy(column).parquet(folder)
         held = {f"{column}={r[0]}" for r in spark.read.schema(df.schema).parquet(folder).select(column).distinct().collect()}
     else:
         df.write.parquet(folder)

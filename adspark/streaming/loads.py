@@ -35,7 +35,7 @@ DEVICE_FACTS = ("device_report", "device_report_actions", "device_report_action_
 def land(batch: DataFrame, epoch_id: int, landed: str) -> DataFrame:
     """Keep the trigger's rows as those of its epoch, and return every landed row."""
     rows = batch.withColumn(EPOCH, F.lit(epoch_id))
-    publish(rows, landed, EPOCH, [epoch_id])
+    publish(rows, landed, EPOCH, [epoch_id], gather=False)
     return read_published(batch.sparkSession, landed, rows.schema).drop(EPOCH)
 
 

@@ -79,6 +79,13 @@ def test_files_that_wait_are_loaded_together(spark, scratch):
     assert sorted(r["ad_id"] for r in got.collect()) == ["1", "2", "3", "4"]
 
 
+def test_landing_a_trigger_moves_no_rows_between_tasks(spark, scratch):
+    """Made-up rows in three partitions land as three files of their epoch."""
+    rows = spark.range(0, 30, numPartitions=3)
+    assert loads.land(rows, 4, scratch).count() == 30
+    assert len(glob.glob(os.path.join(scratch, "rows", "*", "_epoch=4", "*.parquet"))) == 3
+
+
 def test_retried_fact_trigger_changes_nothing(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     landing = spark.read.parquet(table_path(source, "insights_ad"))
