@@ -34,6 +34,8 @@ def _derived(spec: FactSpec) -> str:
     text = (_HERE / f"device_report{spec.name.partition('_report')[2]}.sql").read_text()
     feed = f"FROM (SELECT * RENAME (breakdown_value AS {spec.feed_column}) FROM {spec.landing} WHERE breakdown = '{spec.feed}')"
     text = text.replace("FROM insights_device", feed).replace("device_platform", spec.feed_column)
+    if spec.account_type == "string":  # kept, and compared between batches, as landed
+        text = text.replace("CASE WHEN regexp_full_match(account_id, '[+-]?[0-9]+') THEN TRY_CAST(account_id AS BIGINT) END", "account_id")
     return text if "_synced" in spec.columns else re.sub(r"\n *_time_extracted AS _synced,", "", text)
 
 
