@@ -8,6 +8,7 @@ merged exactly by the rules of the vocabulary. Results equal those of the
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import heapq
 import json
@@ -16,6 +17,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -58,6 +60,18 @@ def _runs(word: str) -> list[str]:
     return PIECES.findall(f" {word}")
 
 
+@contextmanager
+def _no_collection() -> Iterator[None]:
+    """Pause the search for reference cycles, which would go over all cached words again and again."""
+    on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if on:
+            gc.enable()
+
+
 class _Words(dict):
     """Ids of a space followed by the key, computed on first use."""
 
@@ -93,6 +107,8 @@ class Coder:
         self.merges = {(vocab[a], vocab[b]): rank << ID_BITS | vocab[a + b] for rank, (a, b) in enumerate(pairs)}
         rules = sorted((a << ID_BITS | b, rule) for (a, b), rule in self.merges.items())
         self.pairs, self.rules = (np.array(c, np.int64) for c in zip(*rules, (NEVER, NEVER)))
+        self.first = np.array([*self.single, -1])  # the last stands for the end of a run
+        self.first_rules = self._rules(self.first[:, None], self.first[None, :])
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.words = _Words(self)
@@ -147,9 +163,8 @@ class Coder:
         for at in range(0, len(short), MERGED_AT_ONCE):
             some = np.array(short[at : at + MERGED_AT_ONCE])
             data, sizes = padded([runs[i] for i in some])
-            ids = np.where(np.arange(data.shape[1]) < sizes[:, None], np.array(self.single)[data], -1)
-            ids = np.pad(ids, ((0, 0), (0, 1)), constant_values=-1)
-            rules = self._rules(ids[:, :-1], ids[:, 1:])
+            data = np.pad(np.where(np.arange(data.shape[1]) < sizes[:, None], data, 256), ((0, 0), (0, 1)), constant_values=256)
+            ids, rules = self.first[data], self.first_rules[data[:, :-1], data[:, 1:]]
             while len(some):
                 place = rules.argmin(axis=1)
                 best = np.take_along_axis(rules, place[:, None], axis=1)[:, 0]
@@ -171,13 +186,18 @@ class Coder:
                 rules[every, before] = self._rules(ids[every, before], ids[every, before + 1])
         return found
 
+    @_no_collection()
     def learn(self, texts: list[str | None]) -> None:
-        """Code all words of ``texts`` that are not at hand, together: from the lexicon, or merged run by run."""
+        """Code all words of ``texts`` that are not at hand, together: from the lexicon, or merged run by run.
+
+        Where the cache is full, the words that ``texts`` use stay in it.
+        """
         words = set(chain.from_iterable(t.split(" ") for t in texts if t))
         new = [w for w in words.difference(self.words) if w and not w[0].isspace()]
         if len(self.words) + len(new) > CACHED_WORDS:
+            still = [(w, self.words[w]) for w in words.intersection(self.words)]
             self.words.clear()
-            new = [w for w in words if w and not w[0].isspace()]
+            self.words.update(still)
         if self.lexicon and new:
             known = self.lexicon.get_all([f" {w}".encode("utf-8", "replace") for w in new])
             self.words.update((w, ids) for w, ids in zip(new, known) if ids is not None)
