@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 import uuid
+import weakref
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -37,8 +38,10 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 SIGNS = ".,;:!?)"
 LEXICON_WORDS = 65_536
 CACHED_WORDS = 250_000
+#: Words of this many characters or more are not in the lexicon.
+LONG_WORD = 100
 #: Characters whose new words are coded together.
-TOGETHER = 4 << 20
+TOGETHER = 1 << 20
 #: Longest run of bytes, and number of runs, that are merged together.
 SHORT, MERGED_AT_ONCE = 24, 16_384
 ID_BITS = 20
@@ -72,19 +75,27 @@ def _no_collection() -> Iterator[None]:
             gc.enable()
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit integers in one object, as words are kept: far smaller than a tuple of numbers."""
+    return array("i", ids).tobytes()
+
+
 class _Words(dict):
-    """Ids of a space followed by the key, computed on first use."""
+    """Packed ids of a space followed by the key, computed on first use.
+
+    The coder is held weakly, so that it and its words are freed as soon as nothing else holds it.
+    """
 
     def __init__(self, coder: Coder):
         super().__init__()
-        self.coder = coder
+        self.coder = weakref.proxy(coder)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise KeyError(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = self.coder.word(" " + word)
+        found = self[word] = self.coder.packed_word(" " + word)
         return found
 
 
@@ -112,7 +123,7 @@ class Coder:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.words = _Words(self)
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Ids of one run of bytes: the earliest rule applies first, leftmost first."""
@@ -156,9 +167,9 @@ class Coder:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[np.minimum(at, len(self.pairs) - 1)] == pair, self.rules[np.minimum(at, len(self.pairs) - 1)], NEVER)
 
-    def merge_all(self, runs: list[bytes]) -> list[tuple[int, ...]]:
-        """As ``merge`` for many runs of bytes, one merge in every run at a time."""
-        found: list = [None if len(r) <= SHORT else self.merge(r) for r in runs]
+    def merge_all(self, runs: list[bytes]) -> list[bytes]:
+        """Packed ids of many runs of bytes, merged as by ``merge``, one merge in every run at a time."""
+        found: list = [None if len(r) <= SHORT else _packed(self.merge(r)) for r in runs]
         short = sorted((i for i, ids in enumerate(found) if ids is None), key=lambda i: len(runs[i]))
         for at in range(0, len(short), MERGED_AT_ONCE):
             some = np.array(short[at : at + MERGED_AT_ONCE])
@@ -169,8 +180,9 @@ class Coder:
                 place = rules.argmin(axis=1)
                 best = np.take_along_axis(rules, place[:, None], axis=1)[:, 0]
                 done = best == NEVER
-                for i, row, size in zip(some[done].tolist(), ids[done].tolist(), sizes[done].tolist()):
-                    found[i] = tuple(row[:size])
+                rows, width = ids[done].astype(np.int32).tobytes(), 4 * ids.shape[1]
+                for i, start, size in zip(some[done].tolist(), range(0, len(rows), width), sizes[done].tolist()):
+                    found[i] = rows[start : start + 4 * size]
                 go = ~done
                 some, ids, rules, sizes, place, best = some[go], ids[go], rules[go], sizes[go] - 1, place[go], best[go]
                 if not len(some):
@@ -199,57 +211,69 @@ class Coder:
             self.words.clear()
             self.words.update(still)
         if self.lexicon and new:
-            known = self.lexicon.get_all([f" {w}".encode("utf-8", "replace") for w in new])
-            self.words.update((w, ids) for w, ids in zip(new, known) if ids is not None)
-            new = [w for w, ids in zip(new, known) if ids is None]
+            usual = [w for w in new if len(w) < LONG_WORD]
+            known = self.lexicon.get_all([f" {w}".encode("utf-8", "replace") for w in usual])
+            self.words.update((w, _packed(ids)) for w, ids in zip(usual, known) if ids is not None)
+            new = [w for w in new if w not in self.words]
         runs = list(map(_runs, new))
         each = list(set(chain.from_iterable(runs)))
         merged = dict(zip(each, self.merge_all([r.encode("utf-8", "replace") for r in each])))
-        self.words.update((w, merged[found[0]] if len(found) == 1 else tuple(chain.from_iterable(map(merged.__getitem__, found)))) for w, found in zip(new, runs))
+        self.words.update((w, merged[found[0]] if len(found) == 1 else b"".join(map(merged.__getitem__, found))) for w, found in zip(new, runs))
 
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """Ids of each text; the new words of several texts are coded together."""
+    def packed_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text; the new words of several texts are coded together."""
         group, size = [], 0
         for text in texts:
             group.append(text)
             size += len(text or "")
             if size >= TOGETHER:
                 self.learn(group)
-                yield from map(self.encode, group)
+                yield from map(self.packed, group)
                 group, size = [], 0
         self.learn(group)
-        yield from map(self.encode, group)
+        yield from map(self.packed, group)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """As ``encode`` for each text, in less time."""
+        return (array("i", found).tolist() for found in self.packed_all(texts))
 
     def word(self, word: str) -> tuple[int, ...]:
         """Ids of a text that no merge crosses at either end: from the lexicon, or merged run by run."""
+        return tuple(array("i", self.packed_word(word)))
+
+    def packed_word(self, word: str) -> bytes:
         if self.lexicon and (found := self.lexicon.get(word.encode("utf-8", "replace"))) is not None:
-            return found
-        return tuple(chain.from_iterable(map(self._piece, PIECES.findall(word))))
+            return _packed(found)
+        return b"".join(map(self._piece, PIECES.findall(word)))
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
             if len(self.pieces) >= CACHED_WORDS:
                 self.pieces.clear()
-            found = self.merge(piece.encode("utf-8", "replace"))
+            found = _packed(self.merge(piece.encode("utf-8", "replace")))
             if len(piece) < 100:
                 self.pieces[piece] = found
         return found
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; strings of special tokens become their ids; null and empty texts give none."""
+        return array("i", self.packed(text)).tolist()
+
+    def packed(self, text: str | None) -> bytes:
+        """As ``encode``, with the ids packed."""
         if not text:
-            return []
+            return b""
         if self.marks and self.marks.search(text):
-            return [i for part in self.marks.split(text) for i in ([self.special[part]] if part in self.special else self._plain(part))]
+            return b"".join(_packed([self.special[part]]) if part in self.special else self._plain(part) for part in self.marks.split(text))
         return self._plain(text)
 
-    def _plain(self, text: str) -> list[int]:
+    def _plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:  # a space before a visible character always starts a new run
-            return [*self.word(first), *chain.from_iterable(map(self.words.__getitem__, rest))]
+            return b"".join([self.packed_word(first), *map(self.words.__getitem__, rest)])
         except KeyError:
-            return list(chain.from_iterable(map(self._piece, PIECES.findall(text))))
+            return b"".join(map(self._piece, PIECES.findall(text)))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -269,10 +293,11 @@ def frequent_words(text: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _forget()
         seen, words = Counter(), 0
 
         def common() -> pd.DataFrame:
-            found = [(w, n) for w, n in seen.items() if n * 16 * size >= words and 0 < len(w) < 100 and not w[0].isspace()]
+            found = [(w, n) for w, n in seen.items() if n * 16 * size >= words and 0 < len(w) < LONG_WORD and not w[0].isspace()]
             return pd.DataFrame(found, columns=["word", "n"])
 
         for batch in batches:
@@ -307,10 +332,15 @@ def _share(spark: SparkSession, content: bytes) -> str:
 _loaded: dict[tuple[str, str], Coder] = {}
 
 
+def _forget() -> None:
+    """Free the coder that an earlier job left in this worker process."""
+    _loaded.clear()
+
+
 def _coder(vocabulary: str, lexicon: str) -> Coder:
     """The coder of these files. A worker process keeps only one, since it may serve many jobs."""
     if (vocabulary, lexicon) not in _loaded:
-        _loaded.clear()
+        _forget()
         _loaded[vocabulary, lexicon] = Coder(SparkFiles.get(vocabulary), SparkFiles.get(lexicon))
     return _loaded[vocabulary, lexicon]
 
@@ -328,11 +358,11 @@ def encode(text: Column, files: tuple[str, str]) -> Column:
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        coder, ids, ends = _coder(*files), array("i"), [0]
-        for found in coder.encode_all(t.as_py() for t in texts):
-            ids.extend(found)
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
+        coder, ids, ends = _coder(*files), bytearray(), [0]
+        for found in coder.packed_all(t.as_py() for t in texts):
+            ids += found
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
     return of(text)
 
